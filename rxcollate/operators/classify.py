@@ -162,7 +162,11 @@ def unmatched_category_entries(categories: DataFrame, ingredients: DataFrame) ->
               "ingredient", "left_semi")
         .distinct()
     )
-    return categories.select("category", "ingredient").join(names, "ingredient", "left_anti")
+    return (
+        categories.select("category", "ingredient")
+        .join(names, "ingredient", "left_anti")
+        .select("category", "ingredient")
+    )
 
 
 def category_indicators(
