@@ -30,8 +30,19 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_field(c: Column | str, chars: str = FIELD_PAD_CHARS) -> Column:
-    """Strip the given characters from both ends (default: space, tab, CR, LF)."""
-    return F.btrim(_col(c), F.lit(chars))
+    """Strip the given characters from both ends (default: space, tab, CR, LF).
+
+    For the default set, spaces are removed with the fast built-in ``trim``
+    and the general character-set trim runs only when a tab, CR or LF is
+    left at either end.
+    """
+    c = _col(c)
+    if chars != FIELD_PAD_CHARS:
+        return F.btrim(c, F.lit(chars))
+    t = F.trim(c)
+    others = [ch for ch in FIELD_PAD_CHARS if ch != " "]
+    edge = F.substring(t, 1, 1).isin(*others) | F.substring(t, -1, 1).isin(*others)
+    return F.when(edge, F.btrim(c, F.lit(chars))).otherwise(t)
 
 
 def null_tokens(c: Column | str, tokens: Iterable[str] = NULL_TOKENS) -> Column:

@@ -21,14 +21,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcollate.functions.codes import ndc_from_hyphenated, ndc_from_segments, segment_to_int
 from rxcollate.functions.text import null_tokens, strip_ws
 from rxcollate.functions.units import schedule_digit, unit_numerator
 from rxcollate.rules import FIXED_WIDTH_LAYOUTS, NULL_TOKENS, SCHEDULE_CODES
-from rxcollate.sources.lines import PRODUCT_FIELDS, parse_fixed_width, parse_listings, parse_products
+from rxcollate.sources.lines import (
+    PRODUCT_FIELDS,
+    fixed_width_rows,
+    parse_listings,
+    parse_products,
+)
 
 DRUG_COLUMNS = ("year", "ndc", "name", "proprietary_name", "schedule")
 POSITION_COLUMNS = ("manifest_pos", "line_no", "sched_manifest_pos", "sched_line_no")
@@ -65,9 +70,34 @@ def lookup_key(c: str = "lookup") -> Column:
     return F.struct(F.col(c).alias("lookup"))
 
 
+# Position keys: (manifest_pos, line_no) packed into one exact decimal,
+# manifest_pos * 10^19 + line_no, which orders like the pair for any two
+# non-negative bigints and lets ``min`` run as a hash aggregation.
+_POS_SCALE_TEXT = "10000000000000000000"
+
+
+def _pos_scale() -> Column:
+    return F.lit(_POS_SCALE_TEXT).cast("decimal(38,0)")
+
+
+def position_key(manifest_pos: str = "manifest_pos", line_no: str = "line_no") -> Column:
+    """One sortable value for a (manifest position, line number) pair."""
+    return F.col(manifest_pos).cast("decimal(38,0)") * _pos_scale() + F.col(line_no).cast(
+        "decimal(38,0)"
+    )
+
+
 def first_position() -> Column:
-    """Earliest (manifest_pos, line_no) of a group of equal rows."""
-    return F.min(F.struct("manifest_pos", "line_no")).alias("_first")
+    """Earliest (manifest_pos, line_no) of a group of equal rows, as a position key."""
+    return F.min(position_key()).alias("_first")
+
+
+def key_manifest_pos(key: str = "_first") -> Column:
+    return F.floor(F.col(key) / _pos_scale()).cast("long")
+
+
+def key_line_no(key: str = "_first") -> Column:
+    return (F.col(key) % _pos_scale()).cast("long")
 
 
 def listing_fields(layouts: Iterable[str]) -> list[str]:
@@ -83,38 +113,76 @@ def listing_rows(
     catalog: DataFrame, lines: DataFrame, layouts=OLD_LISTINGS, tokens=NULL_TOKENS
 ) -> DataFrame:
     """Parsed listings lines with integer code segments (NULL when not a number)."""
-    return (
-        parse_listings(catalog, lines, list(layouts), tokens)
-        .withColumn("lbl", segment_to_int("lblcode"))
-        .withColumn("prod", segment_to_int("prodcode"))
+    return with_code_segments(parse_listings(catalog, lines, list(layouts), tokens))
+
+
+def with_code_segments(rows: DataFrame) -> DataFrame:
+    """Add ``lbl`` and ``prod``: the code segments as integers (NULL when not numbers)."""
+    return rows.withColumn("lbl", segment_to_int("lblcode")).withColumn(
+        "prod", segment_to_int("prodcode")
     )
 
 
-def kept_listings(
-    catalog: DataFrame, lines: DataFrame, layouts=OLD_LISTINGS, tokens=NULL_TOKENS
-) -> DataFrame:
-    """Listings with numeric codes, counted once per year over all parsed fields.
+def part_of(layout: Column) -> Column:
+    """The table a layout's rows belong to (both mid-era listings layouts are one)."""
+    return F.when(layout == "mid_listings_wide", F.lit("mid_listings")).otherwise(layout)
+
 
-    Codes compare as integers (``0932`` equals ``932``). Each kept listing has
-    its ``ndc`` and the position of its first occurrence in the year.
+def shared_rows(catalog: DataFrame, lines: DataFrame, layouts, tokens=NULL_TOKENS) -> DataFrame:
+    """Distinct parsed rows of the fixed-width ``layouts`` within each year, with
+    the position of each row's first occurrence.
+
+    One keep-first aggregation covers every layout: rows group by year,
+    ``lk`` (the lookup join key), ``part`` (listings, formulations, schedules
+    or classes of an era) and all parsed fields, with listing code segments
+    compared as integers (``0932`` equals ``932``). It runs on the single
+    (year, lookup) shuffle of :func:`fixed_width_rows`; since an aggregation
+    keeps all its grouping columns, every consumer of the result shares that
+    one shuffle, and the joins on (year, lookup) that follow need none.
     """
+    layouts = list(layouts)
+    rows = with_code_segments_if_listed(fixed_width_rows(catalog, lines, layouts, tokens), layouts)
     fields = [f for f in listing_fields(layouts) if f not in ("lblcode", "prodcode")]
-    rows = listing_rows(catalog, lines, layouts, tokens).where(
-        F.col("lbl").isNotNull() & F.col("prod").isNotNull()
-    )
+    codes = ["lbl", "prod"] if "lbl" in rows.columns else []
     return (
-        rows.groupBy("year", "lbl", "prod", *fields)
+        rows.withColumn("part", part_of(F.col("layout")))
+        .groupBy("year", "lk", "part", *codes, *fields)
         .agg(first_position())
-        .select(
-            "year",
-            ndc_from_segments("lbl", "prod").alias("ndc"),
-            *fields,
-            F.col("_first.manifest_pos").alias("manifest_pos"),
-            F.col("_first.line_no").alias("line_no"),
-        )
+        .withColumn("manifest_pos", key_manifest_pos())
+        .withColumn("line_no", key_line_no())
+        .drop("_first")
+    )
+
+
+def with_code_segments_if_listed(rows: DataFrame, layouts) -> DataFrame:
+    if any(l in OLD_LISTINGS + MID_LISTINGS for l in layouts):
+        return with_code_segments(rows)
+    return rows
+
+
+def kept_listings_of(groups: DataFrame, layouts=OLD_LISTINGS) -> DataFrame:
+    """Listings with numeric codes, once per year over all parsed fields.
+
+    ``groups`` come from :func:`shared_rows`. Each kept listing has its
+    ``ndc``, its ``lk`` join key and the position of its first occurrence.
+    """
+    part = "old_listings" if tuple(layouts) == OLD_LISTINGS else "mid_listings"
+    fields = [f for f in listing_fields(layouts) if f not in ("lblcode", "prodcode")]
+    return groups.where(
+        (F.col("part") == part) & F.col("lbl").isNotNull() & F.col("prod").isNotNull()
+    ).select(
+        "year", "lk", ndc_from_segments("lbl", "prod").alias("ndc"), *fields, "manifest_pos",
+        "line_no",
     )
 
 
+def kept_listings(
+    catalog: DataFrame, lines: DataFrame, layouts=OLD_LISTINGS, tokens=NULL_TOKENS
+) -> DataFrame:
+    """:func:`kept_listings_of` reading its own rows."""
+    return kept_listings_of(shared_rows(catalog, lines, list(layouts), tokens), layouts)
+
+
 def bad_code_rejects(
     catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS
 ) -> DataFrame:
@@ -127,21 +195,18 @@ def bad_code_rejects(
     )
 
 
-def formulation_ingredients(
-    catalog: DataFrame, lines: DataFrame, layout: str, listings: DataFrame, tokens=NULL_TOKENS
-) -> DataFrame:
+def formulation_ingredients(groups: DataFrame, parts, listings: DataFrame) -> DataFrame:
     """Distinct formulations joined to the same year's listings on ``lookup``.
 
-    Both sides are reduced to distinct rows before the join, which bounds the
-    join output by the distinct result (a lookup reused within a year
-    cross-matches, as published). NULL lookups match each other.
+    Both sides are distinct rows before the join, which bounds the join
+    output by the distinct result (a lookup reused within a year
+    cross-matches, as published). NULL lookups match each other. Both sides
+    keep the (year, lookup) partitioning of ``groups``, so the join adds no shuffle.
     """
-    form = (
-        parse_fixed_width(catalog, lines, layout, tokens=tokens)
-        .select("year", lookup_key().alias("lk"), "ai_strength", "ai_unit", "active_ingred")
-        .distinct()
+    form = groups.where(F.col("part").isin(*parts)).select(
+        "year", "lk", "ai_strength", "ai_unit", "active_ingred"
     )
-    codes = listings.select("year", lookup_key().alias("lk"), "ndc").distinct()
+    codes = listings.select("year", "lk", "ndc").distinct()
     return (
         form.join(codes, ["year", "lk"])
         .select(
@@ -171,48 +236,88 @@ def _drug_rows(df: DataFrame, name: Column, proprietary: Column, schedule: Colum
     )
 
 
-def collate_old_era(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
-    """Yearly drug and ingredient rows of the 2000-2005 fixed-width files."""
-    kept = kept_listings(catalog, lines, OLD_LISTINGS, tokens)
-    drugs = _drug_rows(kept, F.upper("tradename"), F.lit(None), F.lit(None))
-    ingredients = formulation_ingredients(catalog, lines, "old_formulat", kept, tokens)
-    return Collated(drugs, ingredients)
+OLD_LAYOUTS = ("old_listings", "old_formulat")
+MID_LAYOUTS = ("mid_listings", "mid_listings_wide", "mid_formulat", "mid_schedule")
 
 
-def schedule_rows(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+def schedule_rows(groups: DataFrame) -> DataFrame:
     """Distinct schedule rows per year with the position of their first occurrence."""
-    return (
-        parse_fixed_width(catalog, lines, "mid_schedule", tokens=tokens)
-        .groupBy("year", "lookup", "schedule")
-        .agg(first_position())
-        .select(
-            "year",
-            lookup_key().alias("lk"),
-            "schedule",
-            F.col("_first.manifest_pos").alias("sched_manifest_pos"),
-            F.col("_first.line_no").alias("sched_line_no"),
-        )
+    return groups.where(F.col("part") == "mid_schedule").select(
+        "year",
+        "lk",
+        "schedule",
+        F.col("manifest_pos").alias("sched_manifest_pos"),
+        F.col("line_no").alias("sched_line_no"),
     )
 
 
-def collate_mid_era(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
-    """Yearly drug rows with schedules and ingredient rows of the 2006-2010 files.
+def collate_fixed_width(groups: DataFrame) -> Collated:
+    """Yearly drug and ingredient rows of the fixed-width eras.
 
-    A listing matching several schedule rows of its year yields one row per
-    schedule row, ordered after the listing by the schedule row's position; a
-    listing with none (or a year without schedule files) has a NULL schedule.
+    Listings, formulations and schedules meet on (year, lookup) without a
+    join: a window over the groups' existing (year, lookup) partitioning
+    hands every row the schedule rows and the listed NDCs of its lookup.
+    Listings then take one row per schedule row, ordered after the listing by
+    the schedule row's position, or one row with a NULL schedule when there
+    is none (every old-era year, and mid-era years without schedule files).
+    Formulations take one row per listed NDC of the same year and lookup (a
+    lookup reused within a year cross-matches, as published; NULL lookups
+    match each other). No row of the source is read twice.
     """
-    kept = kept_listings(catalog, lines, MID_LISTINGS, tokens)
-    sched = schedule_rows(catalog, lines, tokens)
-    joined = kept.withColumn("lk", lookup_key()).join(sched, ["year", "lk"], "left")
-    drugs = _drug_rows(
-        joined, F.upper("tradename"), F.lit(None), F.col("schedule"),
-        F.col("sched_manifest_pos"), F.col("sched_line_no"),
+    listed = (
+        F.col("part").isin("old_listings", "mid_listings")
+        & F.col("lbl").isNotNull()
+        & F.col("prod").isNotNull()
+    )
+    ndc = ndc_from_segments("lbl", "prod")
+    by_lookup = Window.partitionBy("year", "lk")
+    has_schedules = "schedule" in groups.columns
+    sched = (
+        F.struct(F.col("schedule").alias("schedule"),
+                 F.col("manifest_pos").alias("sched_manifest_pos"),
+                 F.col("line_no").alias("sched_line_no"))
+        if has_schedules else None
+    )
+    cols = {"_ndcs": F.collect_set(F.when(listed, ndc)).over(by_lookup)}
+    if has_schedules:
+        cols["_scheds"] = F.collect_list(
+            F.when(F.col("part") == "mid_schedule", sched)
+        ).over(by_lookup)
+    shared = groups.withColumns(cols)
+
+    listings = shared.where(listed).withColumn("ndc", ndc)
+    if has_schedules:
+        listings = listings.select("*", F.explode_outer("_scheds").alias("_s"))
+        drugs = _drug_rows(
+            listings, F.upper("tradename"), F.lit(None), F.col("_s.schedule"),
+            F.col("_s.sched_manifest_pos"), F.col("_s.sched_line_no"),
+        )
+    else:
+        drugs = _drug_rows(listings, F.upper("tradename"), F.lit(None), F.lit(None))
+    ingredients = (
+        shared.where(F.col("part").isin("old_formulat", "mid_formulat"))
+        .select(
+            "year",
+            F.explode("_ndcs").alias("ndc"),
+            F.upper("active_ingred").alias("ingredient"),
+            F.col("ai_strength").alias("amount"),
+            F.col("ai_unit").alias("unit"),
+        )
+        .distinct()
     )
-    ingredients = formulation_ingredients(catalog, lines, "mid_formulat", kept, tokens)
     return Collated(drugs, ingredients)
 
 
+def collate_old_era(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
+    """Yearly drug and ingredient rows of the 2000-2005 fixed-width files."""
+    return collate_fixed_width(shared_rows(catalog, lines, OLD_LAYOUTS, tokens))
+
+
+def collate_mid_era(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
+    """Yearly drug rows with schedules and ingredient rows of the 2006-2010 files."""
+    return collate_fixed_width(shared_rows(catalog, lines, MID_LAYOUTS, tokens))
+
+
 # ------------------------------------------------------------------ new era
 
 
@@ -319,8 +424,8 @@ def collate_new_era(
         .select(
             "year",
             *fields,
-            F.col("_first.manifest_pos").alias("manifest_pos"),
-            F.col("_first.line_no").alias("line_no"),
+            key_manifest_pos().alias("manifest_pos"),
+            key_line_no().alias("line_no"),
         )
     )
     drugs = _drug_rows(deduped, F.col("name"), F.col("proprietary_name"), F.col("schedule"))
@@ -329,12 +434,13 @@ def collate_new_era(
 
 
 def collate_all(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
-    """Yearly rows of all three eras, as one plan."""
-    return (
-        collate_old_era(catalog, lines, tokens)
-        .union(collate_mid_era(catalog, lines, tokens))
-        .union(collate_new_era(catalog, lines, tokens))
-    )
+    """Yearly rows of all three eras, as one plan.
+
+    The fixed-width eras share one parse, one (year, lookup) shuffle and one
+    keep-first aggregation of their lines.
+    """
+    groups = shared_rows(catalog, lines, OLD_LAYOUTS + MID_LAYOUTS, tokens)
+    return collate_fixed_width(groups).union(collate_new_era(catalog, lines, tokens))
 
 
 def normalized(df: DataFrame, columns: Iterable[str], tokens=NULL_TOKENS) -> DataFrame:

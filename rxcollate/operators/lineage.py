@@ -15,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxcollate.operators.collate import MID_LISTINGS, OLD_LISTINGS, kept_listings
+from rxcollate.operators.collate import MID_LISTINGS, OLD_LISTINGS, kept_listings_of, shared_rows
 from rxcollate.session import cut_lineage
 
 
 def listing_memberships(catalog: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(NDC nodes, distinct (year, lookup, ndc) memberships) of the old and mid eras."""
-    kept = kept_listings(catalog, lines, OLD_LISTINGS).select("year", "lookup", "ndc").unionByName(
-        kept_listings(catalog, lines, MID_LISTINGS).select("year", "lookup", "ndc")
+    rows = shared_rows(catalog, lines, OLD_LISTINGS + MID_LISTINGS)
+    kept = kept_listings_of(rows, OLD_LISTINGS).select("year", "lookup", "ndc").unionByName(
+        kept_listings_of(rows, MID_LISTINGS).select("year", "lookup", "ndc")
     )
     nodes = kept.select("ndc").distinct()
     members = kept.where(F.col("lookup").isNotNull()).distinct()

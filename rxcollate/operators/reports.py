@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from rxcollate.functions.codes import nine_digit
 from rxcollate.functions.text import strip_ws, trim_field
 from rxcollate.functions.units import mg_factor
-from rxcollate.operators.collate import OLD_LISTINGS, kept_listings, lookup_key
+from rxcollate.operators.collate import OLD_LISTINGS, kept_listings_of, shared_rows
 from rxcollate.operators.ranking import global_row_number
 from rxcollate.rules import MG_FACTORS
-from rxcollate.sources.lines import parse_fixed_width
 
 
 def unit_counts(row_codes: DataFrame) -> DataFrame:
@@ -208,15 +207,16 @@ def opioid_dose_quantiles(row_codes: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 def drug_classes_by_ndc(catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """Old-era therapeutic classes per NDC, with first and last year seen."""
-    classes = parse_fixed_width(catalog, lines, "old_drugclas").select(
-        "year", lookup_key().alias("lk"), "drug_class"
+    """Old-era therapeutic classes per NDC, with first and last year seen.
+
+    Class files and listings share one parse partitioned by (year, lookup),
+    so the join on lookup needs no further shuffle.
+    """
+    rows = shared_rows(catalog, lines, ("old_listings", "old_drugclas"))
+    classes = rows.where(F.col("part") == "old_drugclas").select(
+        "year", "lk", "drug_class"
     ).distinct()
-    codes = (
-        kept_listings(catalog, lines, OLD_LISTINGS)
-        .select("year", lookup_key().alias("lk"), "ndc")
-        .distinct()
-    )
+    codes = kept_listings_of(rows, OLD_LISTINGS).select("year", "lk", "ndc").distinct()
     return (
         classes.join(codes, ["year", "lk"])
         .groupBy("ndc", "drug_class")

@@ -31,6 +31,9 @@ PROVENANCE = ("file_id", "line_no", "year", "manifest_pos")
 # Widest product layout position used (0-based) plus one.
 PRODUCT_FIELD_SLOTS = 18
 
+# Product files up to which the per-file layout table is broadcast.
+SNIFF_BROADCAST_FILES = 1_000_000
+
 
 def files_for(catalog: DataFrame, layouts: Iterable[str]) -> DataFrame:
     """Catalog rows of files read with one of the given layouts."""
@@ -61,7 +64,8 @@ def latin1_text(line: Column | str = "line") -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """True when the line holds nothing but space, tab, CR and LF."""
-    return trim_field(text, FIELD_PAD_CHARS) == ""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.trim(F.translate(t, "\t\r\n", "   ")) == ""
 
 
 def fixed_width_fields(
@@ -134,6 +138,66 @@ def parse_listings(
     return parsed_barrier(src, [*PROVENANCE, "layout", *cols])
 
 
+def layout_field_exprs(
+    text: Column | str, layouts: Sequence[str], tokens: Iterable[str] = NULL_TOKENS
+) -> dict[str, Column]:
+    """Cleaned field expressions for rows of several layouts, keyed by field name.
+
+    Each field is taken from the position it has in the row's layout (column
+    ``layout``); a field the layout lacks is NULL.
+    """
+    tokens = tuple(tokens)
+    t = F.col(text) if isinstance(text, str) else text
+    exprs: dict[str, Column] = {}
+    for layout in layouts:
+        pos = 1
+        for name, width in FIXED_WIDTH_LAYOUTS[layout]:
+            value = clean_field(F.substring(t, pos, width), tokens)
+            cond = F.col("layout") == layout
+            exprs[name] = F.when(cond, value) if name not in exprs else exprs[name].when(cond, value)
+            pos += width
+    return exprs
+
+
+# Fixed-width layouts the collate jobs read.
+COLLATED_FIXED_LAYOUTS = (
+    "old_listings", "old_formulat", "mid_listings", "mid_listings_wide", "mid_formulat",
+    "mid_schedule",
+)
+
+
+def fixed_width_rows(
+    catalog: DataFrame,
+    lines: DataFrame,
+    layouts: Sequence[str] = COLLATED_FIXED_LAYOUTS,
+    tokens: Iterable[str] = NULL_TOKENS,
+) -> DataFrame:
+    """Parsed rows of every non-blank line of the given fixed-width layouts,
+    hash-partitioned once by (year, lookup).
+
+    Every later step of the fixed-width collation (keep-first de-duplication,
+    the formulation and schedule joins on ``lookup``) is keyed by year and
+    lookup, so all of them reuse this one shuffle. The join key ``lk`` is a
+    one-field struct of ``lookup``, under which NULL matches NULL. Lines are
+    shuffled as text with only the key parsed; the fields are parsed after
+    the shuffle, behind a generator barrier that keeps per-branch filters from
+    being pushed below the shared exchange.
+    """
+    tokens = tuple(tokens)
+    layouts = list(layouts)
+    src = lines_of(files_for(catalog, layouts), lines).withColumn("_text", ascii_text("line"))
+    src = src.where(~is_blank("_text"))
+    lookup = layout_field_exprs("_text", layouts, tokens)["lookup"]
+    keyed = src.select(*PROVENANCE, "layout", "_text", F.struct(lookup.alias("lookup")).alias("lk"))
+    keyed = keyed.repartition("year", "lk")
+    fields = layout_field_exprs("_text", layouts, tokens)
+    return parsed_barrier(
+        keyed,
+        ["file_id", "line_no", "manifest_pos", "layout", *[e.alias(n) for n, e in fields.items()]],
+        keep=("year", "lk"),
+    )
+
+
 # ---------------------------------------------------------------- products
 
 
@@ -168,19 +232,26 @@ def product_layout_sniff(catalog: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _tsv_fields(text: Column) -> Column:
-    """Tab-separated fields (double quotes respected) as a struct ``c0``..``c17``."""
+    """Tab-separated fields as an array of the first 18 fields.
+
+    Lines holding a double quote go through the CSV parser (quoted fields may
+    contain tabs; doubled quotes stand for one); all others are split on tabs,
+    which is several times faster.
+    """
     schema = ", ".join(f"c{i} STRING" for i in range(PRODUCT_FIELD_SLOTS))
-    return F.from_csv(
+    rec = F.from_csv(
         text, schema, {"sep": "\t", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
                        "nullValue": "\u0000", "emptyValue": ""}
     )
+    quoted = F.array(*[rec.getField(f"c{i}") for i in range(PRODUCT_FIELD_SLOTS)])
+    return F.when(F.instr(text, '"') > 0, quoted).otherwise(F.split(text, "\t", -1))
 
 
-def _pick(rec: Column, layout: Column, slot: int, tokens) -> Column:
+def _pick(arr: Column, layout: Column, slot: int, tokens) -> Column:
     expr = None
     for name, positions in PRODUCT_POSITIONS.items():
         pos = positions[slot]
-        value = F.lit(None).cast("string") if pos is None else rec.getField(f"c{pos}")
+        value = F.lit(None).cast("string") if pos is None else F.get(arr, pos)
         cond = layout == name
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return null_tokens(expr, tokens)
@@ -199,6 +270,10 @@ def parse_products(
     """
     tokens = tuple(tokens)
     sniff = product_layout_sniff(catalog, lines)
+    # One sniff row per product file: broadcast when the manifest says the
+    # number of product files is small, so the lines are never shuffled here.
+    if files_for(catalog, ["product"]).limit(SNIFF_BROADCAST_FILES + 1).count() <= SNIFF_BROADCAST_FILES:
+        sniff = F.broadcast(sniff)
     src = product_lines(catalog, lines).drop("layout").join(sniff, "file_id")
     src = src.where(
         ~(F.col("header") & (F.col("line_no") == F.col("first_line_no")))
@@ -212,11 +287,13 @@ def parse_products(
     return parsed_barrier(src, [*PROVENANCE, *picks])
 
 
-def parsed_barrier(df: DataFrame, columns) -> DataFrame:
-    """Project ``columns`` behind a one-row generator.
+def parsed_barrier(df: DataFrame, columns, keep=()) -> DataFrame:
+    """Project ``columns`` behind a one-row generator; ``keep`` columns pass through.
 
     Later filters on the parsed fields cannot be pushed below a generator, so
     the optimizer does not copy the (expensive) parsing expression into every
     predicate that uses a parsed field; each line is parsed exactly once.
+    Columns in ``keep`` stay the input's own columns, so a partitioning on
+    them is still known after the barrier.
     """
-    return df.select(F.inline(F.array(F.struct(*columns))))
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
