@@ -186,16 +186,19 @@ def fixed_width_rows(
     tokens = tuple(tokens)
     layouts = list(layouts)
     src = lines_of(files_for(catalog, layouts), lines).withColumn("_text", ascii_text("line"))
-    src = src.where(~is_blank("_text"))
     lookup = layout_field_exprs("_text", layouts, tokens)["lookup"]
     keyed = src.select(*PROVENANCE, "layout", "_text", F.struct(lookup.alias("lookup")).alias("lk"))
     keyed = keyed.repartition("year", "lk")
     fields = layout_field_exprs("_text", layouts, tokens)
-    return parsed_barrier(
+    # Blank lines are dropped after the shuffle, with the other per-line work,
+    # so the scan side only joins the manifest and computes the key.
+    parsed = parsed_barrier(
         keyed,
-        ["file_id", "line_no", "manifest_pos", "layout", *[e.alias(n) for n, e in fields.items()]],
+        ["file_id", "line_no", "manifest_pos", "layout", is_blank("_text").alias("_blank"),
+         *[e.alias(n) for n, e in fields.items()]],
         keep=("year", "lk"),
     )
+    return parsed.where(~F.col("_blank")).drop("_blank")
 
 
 # ---------------------------------------------------------------- products
