@@ -61,15 +61,6 @@ class Collated:
         )
 
 
-def lookup_key(c: str = "lookup") -> Column:
-    """Join key on ``lookup`` under which NULL matches NULL.
-
-    A one-field struct compares equal when both fields are NULL, and unlike
-    ``<=>`` it keeps a single hash partitioning on the key column.
-    """
-    return F.struct(F.col(c).alias("lookup"))
-
-
 # Position keys: (manifest_pos, line_no) packed into one exact decimal,
 # manifest_pos * 10^19 + line_no, which orders like the pair for any two
 # non-negative bigints and lets ``min`` run as a hash aggregation.
@@ -176,13 +167,6 @@ def kept_listings_of(groups: DataFrame, layouts=OLD_LISTINGS) -> DataFrame:
     )
 
 
-def kept_listings(
-    catalog: DataFrame, lines: DataFrame, layouts=OLD_LISTINGS, tokens=NULL_TOKENS
-) -> DataFrame:
-    """:func:`kept_listings_of` reading its own rows."""
-    return kept_listings_of(shared_rows(catalog, lines, list(layouts), tokens), layouts)
-
-
 def bad_code_rejects(
     catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS
 ) -> DataFrame:
@@ -195,31 +179,6 @@ def bad_code_rejects(
     )
 
 
-def formulation_ingredients(groups: DataFrame, parts, listings: DataFrame) -> DataFrame:
-    """Distinct formulations joined to the same year's listings on ``lookup``.
-
-    Both sides are distinct rows before the join, which bounds the join
-    output by the distinct result (a lookup reused within a year
-    cross-matches, as published). NULL lookups match each other. Both sides
-    keep the (year, lookup) partitioning of ``groups``, so the join adds no shuffle.
-    """
-    form = groups.where(F.col("part").isin(*parts)).select(
-        "year", "lk", "ai_strength", "ai_unit", "active_ingred"
-    )
-    codes = listings.select("year", "lk", "ndc").distinct()
-    return (
-        form.join(codes, ["year", "lk"])
-        .select(
-            "year",
-            "ndc",
-            F.upper("active_ingred").alias("ingredient"),
-            F.col("ai_strength").alias("amount"),
-            F.col("ai_unit").alias("unit"),
-        )
-        .distinct()
-    )
-
-
 def _drug_rows(df: DataFrame, name: Column, proprietary: Column, schedule: Column,
                sched_pos: Column | None = None, sched_line: Column | None = None) -> DataFrame:
     null_long = F.lit(None).cast("long")
@@ -240,17 +199,6 @@ OLD_LAYOUTS = ("old_listings", "old_formulat")
 MID_LAYOUTS = ("mid_listings", "mid_listings_wide", "mid_formulat", "mid_schedule")
 
 
-def schedule_rows(groups: DataFrame) -> DataFrame:
-    """Distinct schedule rows per year with the position of their first occurrence."""
-    return groups.where(F.col("part") == "mid_schedule").select(
-        "year",
-        "lk",
-        "schedule",
-        F.col("manifest_pos").alias("sched_manifest_pos"),
-        F.col("line_no").alias("sched_line_no"),
-    )
-
-
 def collate_fixed_width(groups: DataFrame) -> Collated:
     """Yearly drug and ingredient rows of the fixed-width eras.
 
