@@ -66,23 +66,22 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^a-z0-9\x80-\x{10FFFF}]+"), lambda w: w != "")
 
 
-def runs(tokens: Column, n: int) -> Column:
-    """All runs of ``n`` words, each joined to one string; too few words give none."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - (n - 1))
-    return F.when(F.size(tokens) >= n, F.transform(starts, lambda i: F.array_join(F.slice(tokens, i, n), " "))).otherwise(
-        F.array().cast("array<string>")
-    )
-
-
 def pairs(tokens: Column) -> Column:
     """Neighbouring words, joined."""
-    return F.zip_with(tokens, F.slice(tokens, F.lit(2), F.greatest(F.size(tokens), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+    joined = F.zip_with(tokens, F.slice(tokens, 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(joined, lambda t: t.isNotNull())
+
+
+def triples(tokens: Column) -> Column:
+    """All runs of three words, joined."""
+    joined = F.zip_with(pairs(tokens), F.slice(tokens, 3, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.filter(joined, lambda t: t.isNotNull())
 
 
 def vectors(paragraphs: DataFrame) -> DataFrame:
     """Add ``features``, the normalized word and pair indicators of ``tokens``."""
-    terms = paragraphs.withColumn("terms", F.filter(F.concat("tokens", pairs(F.col("tokens"))), lambda t: t.isNotNull()))
-    hashed = HashingTF(numFeatures=1 << 16, binary=True, inputCol="terms", outputCol="counts").transform(terms)
+    terms = paragraphs.withColumn("terms", F.concat("tokens", pairs(F.col("tokens"))))
+    hashed = HashingTF(numFeatures=1 << 13, binary=True, inputCol="terms", outputCol="counts").transform(terms)
     return Normalizer(inputCol="counts", outputCol="features").transform(hashed).drop("terms", "counts")
 
 
@@ -95,8 +94,9 @@ def templates(spark: SparkSession) -> DataFrame:
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
     """(doc_id, paragraph, tokens) of every line with words; lines count from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n", -1)).alias("paragraph", "line"))
-    return lines.select("doc_id", "paragraph", words(F.col("line")).alias("tokens")).where(F.size("tokens") > 0)
+    # Words are split inside the generator, so that later expressions read them ready-made.
+    lines = F.transform(F.split(F.col("text").cast("string"), "\n", -1), words)
+    return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "tokens")).where(F.size("tokens") > 0)
 
 
 def train(docs: DataFrame):
@@ -105,9 +105,9 @@ def train(docs: DataFrame):
     notices = templates(spark)
     chosen = docs.select("doc_id", "text").where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(BACKGROUND_ROWS // 4)
     # Paragraphs with a triple of words from a notice may be notices themselves.
-    known = notices.select(F.explode(runs(F.col("tokens"), 3)).alias("run")).distinct().collect()  # of the templates only
+    known = notices.select(F.explode(triples(F.col("tokens"))).alias("run")).distinct().collect()  # of the templates only
     known = F.array(*[F.lit(r.run) for r in known])
-    plain = paragraphs_of(chosen).where(~F.arrays_overlap(runs(F.col("tokens"), 3), known)).select("tokens")
+    plain = paragraphs_of(chosen).where(~F.arrays_overlap(triples(F.col("tokens")), known)).select("tokens")
     plain = cut_lineage(plain.orderBy(F.xxhash64("tokens")).limit(BACKGROUND_ROWS))
     aside = F.pmod(F.xxhash64("tokens"), F.lit(3)) == 0
     # Notices also stand inside other text: pair each with the first words of some paragraphs.
@@ -120,7 +120,7 @@ def train(docs: DataFrame):
     )
     fitted = LogisticRegression(
         family="multinomial", maxIter=40, regParam=1e-4, elasticNetParam=0.5, standardization=False
-    ).fit(cut_lineage(vectors(rows)))
+    ).fit(cut_lineage(vectors(rows).coalesce(2)))
     passed = classify(plain.where(aside), fitted).select((1 - F.col("chances")[0]).alias("chance"))
     ordinary = passed.agg(F.percentile_approx("chance", 1 - FALSE_FINDS, 10_000)).first()[0]
     return fitted, max(0.5, ordinary or 0.0)
@@ -146,8 +146,8 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     found = classify(paragraphs_of(docs), model).where(1 - F.col("chances")[0] > least)
     best = F.array_max(F.slice("chances", 2, len(NOTICES)))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("chances", best).cast("int"))
-    found = found.select("doc_id", "paragraph", family.alias("family"), best.alias("probability"), runs(F.col("tokens"), 3).alias("runs"))
-    known = templates(docs.sparkSession).groupBy("family").agg(F.collect_list(runs(F.col("tokens"), 3)).alias("known"))
+    found = found.select("doc_id", "paragraph", family.alias("family"), best.alias("probability"), triples(F.col("tokens")).alias("runs"))
+    known = templates(docs.sparkSession).groupBy("family").agg(F.collect_list(triples(F.col("tokens"))).alias("known"))
     shared = F.transform("known", lambda t: F.size(F.array_intersect("runs", t)) / F.greatest(F.least(F.size("runs"), F.size(t)), F.lit(1)))
     return (
         found.join(F.broadcast(known), "family")  # one row per family
