@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -51,6 +52,12 @@ class TokenBytes(dict):
         return b"".join(map(self.__getitem__, SEGMENT.findall(text)))
 
 
+@lru_cache(maxsize=2)
+def token_bytes_of(tokenizer_file: str) -> TokenBytes:
+    """One cache for each Python worker, kept from task to task."""
+    return TokenBytes(tokenizer_file)
+
+
 def cost(tokens):
     """Relative cost of attending within a piece of ``tokens`` tokens."""
     return tokens + tokens * tokens / QUADRATIC_FROM
@@ -121,7 +128,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 1024, e
         return frame, int(frame["sequence_id"].max()) + 1
 
     def run(batches):
-        token_bytes = TokenBytes(tokenizer_file)
+        token_bytes = token_bytes_of(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         number = TaskContext.get().partitionId() << 33  # sequences are numbered within their task
         ids, tokens, held = [], [], 0
