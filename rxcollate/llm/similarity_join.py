@@ -7,8 +7,8 @@ threshold must share a signature (``shingles.signatures``). The steps:
 1. Name every document's shingle set; documents with equal sets are one node.
 2. Send signatures to buckets, packed as numpy blocks; a bucket reports the
    groups of nodes that share a signature. Most signatures meet no other.
-3. Check candidates against the real shingle sets. Each group is compared with
-   a few of its members at a time, and a group whose members are already
+3. Check candidates against outlines of the shingle sets, then against the sets.
+   Each group is compared with a few of its members at a time, and a group whose members are already
    connected is done, so a large group of copies costs one comparison per
    member instead of all pairs.
 4. Connected components of the confirmed links.
@@ -28,15 +28,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcollate.llm.shingles import set_name, shingle_set, signatures
-from rxcollate.llm.words import hashed_words, text_blocks
+from rxcollate.llm.words import hashed_words, mix, text_blocks
 from rxcollate.operators.components import connected_components
-from rxcollate.session import cut_lineage
+from rxcollate.session import cut_lineage, new_work_dir
 
 SIGNATURES_PER_BUCKET = 2_000_000
 FLUSH_SIGNATURES = 1_000_000
+OUTLINE_BITS = 10
 ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("size", "<i4")])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to the shared folder and read back."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, shingle set) of every row of a text column."""
     for first, end, data, offsets in text_blocks(column):
@@ -45,9 +53,14 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, shingle_set(words[begins[i] : begins[i + 1]], size)
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of OUTLINE cells, 255 standing for more."""
+    return np.minimum(np.bincount(mix(shingles) >> np.uint64(64 - OUTLINE_BITS), minlength=1 << OUTLINE_BITS), 255).astype(np.uint8).tobytes()
+
+
 def shingle_sets(docs: DataFrame, size: int = 5, with_shingles: bool = False) -> DataFrame:
-    """(doc_id, node, n_shingles[, shingles]) of every row; ``node`` names the set
-    and is NULL where it is empty."""
+    """(doc_id, node, n_shingles, outline or shingles) of every row; ``node`` names the
+    set and is NULL where it is empty."""
 
     def run(batches):
         for batch in batches:
@@ -63,9 +76,12 @@ def shingle_sets(docs: DataFrame, size: int = 5, with_shingles: bool = False) ->
                 values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
                 columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(values)))
                 names.append("shingles")
+            else:
+                columns.append(pa.array([_outline(s) if len(s) else None for s in found], pa.binary()))
+                names.append("outline")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "doc_id long, node long, n_shingles long" + ", shingles array<long>" * with_shingles
+    schema = "doc_id long, node long, n_shingles long, " + ("shingles array<long>" if with_shingles else "outline binary")
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
@@ -155,6 +171,26 @@ def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) ->
     return signed.repartition(buckets, "bucket").mapInArrow(meet, "group long, node long, size int")
 
 
+def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) that may reach the threshold: sets differ in at least as many shingles as
+    their outlines do, so pairs whose outlines differ too much are ruled out exactly."""
+
+    def run(batches):
+        for batch in batches:
+            a, b = (
+                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 1 << OUTLINE_BITS).astype(np.int16)
+                for c in ("oa", "ob")
+            )
+            apart = np.abs(a - b).sum(axis=1)
+            both = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
+            near = apart * (100 + percent) <= (100 - percent) * both
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    left = outlines.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("outline").alias("oa"))
+    right = outlines.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("outline").alias("ob"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "oa", "ob").mapInArrow(run, "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The (a, b) whose shingle sets reach the threshold."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
@@ -167,6 +203,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _sets_of(docs: DataFrame, outlines: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """(node, shingles) of all nodes in ``pairs``, read from one document of each."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = outlines.join(nodes, "node", "left_semi").select("doc_id", "node")
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
+    sets = shingle_sets(texts, size, with_shingles=True).join(wanted, ["doc_id", "node"], "left_semi")
+    return stored(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingles")
+
+
 def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) -> DataFrame:
     """(node, component) of all nodes linked with another one; ``named`` is ``shingle_sets(docs)``."""
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
@@ -174,14 +219,9 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
     buckets = max(16, int(total) // (3 * SIGNATURES_PER_BUCKET))
     groups = candidate_groups(docs, percent, size, buckets).distinct()
     by_rank = Window.partitionBy("group").orderBy("size", "node")
-    groups = cut_lineage(groups.withColumn("rank", F.row_number().over(by_rank)))
-
-    # Shingles of the nodes that met another one, read from one document of each.
-    wanted = named.join(groups.select("node").distinct(), "node", "left_semi")
-    wanted = wanted.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = shingle_sets(texts, size, with_shingles=True).join(wanted, ["doc_id", "node"], "left_semi")
-    sets = cut_lineage(sets.dropDuplicates(["node"]).select("node", "shingles"))
+    groups = stored(groups.withColumn("rank", F.row_number().over(by_rank)), "groups")
+    met = named.join(groups.select("node").distinct(), "node", "left_semi")
+    outlines = stored(met.dropDuplicates(["node"]), "outlines")
 
     members = groups.withColumn("component", F.col("node"))
     links = checked = components = None
@@ -198,7 +238,8 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs)
         checked = pairs if checked is None else checked.unionByName(pairs)
-        found = cut_lineage(_confirmed(pairs, sets, percent))
+        likely = cut_lineage(_possible(pairs, outlines, percent))
+        found = cut_lineage(_confirmed(likely, _sets_of(docs, outlines, likely, size), percent))
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
         members = (
@@ -228,10 +269,10 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5)
     NULL doc_id never names a component unless all of it is NULL.
     """
     docs = docs.select("doc_id", "text")
-    named = cut_lineage(shingle_sets(docs, size))
+    named = stored(shingle_sets(docs, size), "sets")
     linked = similar_nodes(docs, named.where("node IS NOT NULL"), percent, size)
     whole = F.coalesce("component", "node")
-    placed = named.join(linked, "node", "left").withColumn("component", whole)
+    placed = named.drop("outline").join(linked, "node", "left").withColumn("component", whole)
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
