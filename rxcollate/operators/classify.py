@@ -27,9 +27,6 @@ from rxcollate.rules import (
     PSYCHIATRIC_CATEGORIES,
     RECOVERY_INGREDIENTS,
 )
-from rxcollate.session import broadcast_if_small
-
-CATEGORY_ROW_LIMIT = 100_000
 
 
 def ingredient_doses_mg(ingredients: DataFrame, factors: Mapping[str, float] = MG_FACTORS) -> DataFrame:
@@ -143,7 +140,7 @@ def category_matches(categories: DataFrame, ingredients: DataFrame) -> DataFrame
     are never shuffled for the match; entries matching nothing are found with
     an anti join on the matched names and get a NULL ``ndc``.
     """
-    cats = broadcast_if_small(categories.select("category", "ingredient"), CATEGORY_ROW_LIMIT)
+    cats = categories.select("category", "ingredient")
     kept = psychiatric_kept_rows(ingredients).select("ndc", "ingredient")
     matched = kept.join(cats, "ingredient").select("category", "ingredient", "ndc")
     names = matched.select("ingredient").distinct()
@@ -158,7 +155,7 @@ def unmatched_category_entries(categories: DataFrame, ingredients: DataFrame) ->
     names = (
         psychiatric_kept_rows(ingredients)
         .select("ingredient")
-        .join(broadcast_if_small(categories.select("ingredient").distinct(), CATEGORY_ROW_LIMIT),
+        .join(categories.select("ingredient").distinct(),
               "ingredient", "left_semi")
         .distinct()
     )

@@ -1,13 +1,9 @@
 """Group NDCs that are one product under changed codes.
 
 Two NDCs are linked when both appear with the same non-null ``lookup`` in the
-kept listings of the same year. Components are found by min-label
-propagation over the bipartite graph of NDCs and (year, lookup) groups: each
-round, every group takes the smallest label of its members and every NDC the
-smallest label of its groups. No pair of NDCs is ever materialized, so a
-lookup shared by many NDCs costs one aggregation row, not a quadratic number
-of edges. Each round's labels are checkpointed to the shared folder, keeping
-the lineage (and any recomputation after a lost executor) one round deep.
+kept listings of the same year. Every NDC of a group is linked with the
+group's smallest NDC, so a lookup shared by many NDCs costs one edge for each and
+not one for each pair.
 """
 
 from __future__ import annotations
@@ -15,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxcollate.operators.components import connected_components
 from rxcollate.operators.collate import MID_LISTINGS, OLD_LISTINGS, kept_listings_of, shared_rows
-from rxcollate.session import cut_lineage
 
 
 def listing_memberships(catalog: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -30,38 +26,19 @@ def listing_memberships(catalog: DataFrame, lines: DataFrame) -> tuple[DataFrame
     return nodes, members
 
 
-def connected_components(
-    nodes: DataFrame, members: DataFrame, group_cols=("year", "lookup"), max_rounds: int = 100
-) -> DataFrame:
+def linked_components(nodes: DataFrame, members: DataFrame, group_cols=("year", "lookup")) -> DataFrame:
     """Label every node with the smallest node of its component (``component``)."""
     group_cols = list(group_cols)
-    members = cut_lineage(members.select(*group_cols, "ndc"))
-    labels = cut_lineage(nodes.select("ndc", F.col("ndc").alias("label")))
-    for _ in range(max_rounds):
-        group_label = (
-            members.join(labels, "ndc").groupBy(*group_cols).agg(F.min("label").alias("glabel"))
-        )
-        candidate = (
-            members.join(group_label, group_cols).groupBy("ndc").agg(F.min("glabel").alias("cand"))
-        )
-        updated = labels.join(candidate, "ndc", "left").select(
-            "ndc",
-            F.least(F.col("label"), F.coalesce(F.col("cand"), F.col("label"))).alias("label"),
-            (F.col("cand") < F.col("label")).alias("_changed"),
-        )
-        updated = cut_lineage(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("ndc", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    smallest = members.groupBy(*group_cols).agg(F.min("ndc").alias("smallest"))
+    found = connected_components(members.join(smallest, group_cols), "ndc", "smallest")
+    return nodes.select("ndc").join(found.withColumnRenamed("node", "ndc"), "ndc", "left").select(
+        "ndc", F.coalesce("component", "ndc").alias("component")
+    )
 
 
 def ndc_lineage_components(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per NDC of the fixed-width eras: its component and the component size."""
     nodes, members = listing_memberships(catalog, lines)
-    comp = connected_components(nodes, members)
+    comp = linked_components(nodes, members)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").select("ndc", "component", "size")

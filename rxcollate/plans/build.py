@@ -2,34 +2,39 @@
 
 Layout of an output folder::
 
-    verification/           checksum status of every manifest file
-    yearly_drugs/year=Y/     yearly drug rows with their source positions
-    yearly_ingredients/year=Y/
-    quarantine/year=Y/       product lines rejected at parsing
-    built_years/             one row per year whose yearly tables are complete
-    drug_directory/          last known row of every NDC
-    ingredient_directory/    every distinct ingredient record
-
-Yearly tables are written with dynamic partition overwrite, so rewriting a
-year leaves the others untouched; a year is recorded in ``built_years`` only
-after both of its tables are written, so a restart after a failure redoes
-exactly the years not yet recorded.
+    built_years/                      one row per finished year and run
+    verification/run=R/               checksum status of the files a run read
+    yearly_drugs/run=R/year=Y/        yearly drug rows with their source positions
+    yearly_ingredients/run=R/year=Y/
+    quarantine/run=R/year=Y/          product lines rejected at parsing
+    drug_directory/                   last known row of every NDC
+    ingredient_directory/             every distinct ingredient record
+
+A run writes its years into folders of its own and records them in
+``built_years`` when their era is complete; readers take each year from the run
+that recorded it last. So a stopped run leaves nothing behind that is read, a
+restart redoes only years that are not recorded, and a year that lost its files
+or all of its rows has no rows any more. The same job therefore builds a fresh
+folder and brings an existing one up to date.
 """
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
+from rxcollate import rules
 from rxcollate.operators import collate, directory
 from rxcollate.session import read_parquet_or_none
 from rxcollate.sources import catalog as catalog_ops
 from rxcollate.sources import checksums
 
-BUILT_YEARS_SCHEMA = StructType([StructField("year", IntegerType(), False)])
+BUILT_YEARS_SCHEMA = "run string, year int, signature string"
 
 
 @dataclass(frozen=True)
@@ -68,44 +73,87 @@ def verified_files(files: DataFrame, verification: DataFrame, skip_copies: bool
     return ok.join(firsts, "file_id", "left_semi")
 
 
-def built_years(spark: SparkSession, paths: BuildPaths) -> DataFrame | None:
-    """Years already complete in an output folder, or None for a fresh folder."""
-    return read_parquet_or_none(spark, paths.built_years)
+# ------------------------------------------------------------ what is built
+
+
+def era_rules_digest(era: str) -> str:
+    """Digest of the parsing rules of an era; it changes when one of them does."""
+    layouts = {k: v for k, v in rules.FIXED_WIDTH_LAYOUTS.items() if k.startswith(era)}
+    used = [rules.ERA_KIND_LAYOUTS[era], layouts, rules.NULL_TOKENS, rules.SCHEDULE_CODES]
+    if era == "mid":
+        used.append(rules.WIDE_LISTING_CAPTURES)
+    if era == "new":
+        used += [rules.PRODUCT_POSITIONS, rules.PRODUCT_HEADER_FIELDS]
+    return hashlib.md5(repr(used).encode()).hexdigest()
+
+
+def year_signatures(files: DataFrame) -> DataFrame:
+    """Per capture year: a signature of its set of manifest rows and parsing rules, and
+    the number of its files."""
+    year = catalog_ops.capture_year("capture_ts")
+    row = F.xxhash64("kind", "capture_ts", F.lower("md5"), "manifest_pos").cast("decimal(38,0)")
+    digest = F.lit("unknown")
+    for era, first, last in rules.ERA_BOUNDS:
+        digest = F.when(F.col("year").between(first, last), era_rules_digest(era)).otherwise(digest)
+    distinct = files.select(year.alias("year"), row.alias("_row")).groupBy("year", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    return distinct.groupBy("year").agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum("_row"), F.first(digest)).alias("signature"),
+        F.sum("_n").alias("files"),
+    )
+
+
+def current_years(spark: SparkSession, paths: BuildPaths) -> DataFrame:
+    """(year, run, signature) of every year as recorded last; a NULL signature marks a
+    year without files. Empty for a fresh folder."""
+    recorded = read_parquet_or_none(spark, paths.built_years)
+    if recorded is None:
+        recorded = spark.createDataFrame([], BUILT_YEARS_SCHEMA)
+    return recorded.groupBy("year").agg(F.max_by(F.struct("run", "signature"), "run").alias("_last")).select("year", "_last.*")
+
+
+def year_status(known: DataFrame, files: DataFrame) -> DataFrame:
+    """Compare built years with a manifest: (year, stale, files, signature)."""
+    before = known.where("signature IS NOT NULL").select("year", F.col("signature").alias("_before"))
+    now = year_signatures(files)
+    return before.join(now, "year", "full").select(
+        "year",
+        (~F.col("_before").eqNullSafe(F.col("signature"))).alias("stale"),
+        F.coalesce("files", F.lit(0)).cast("long").alias("files"),
+        "signature",
+    )
+
+
+# ------------------------------------------------------------------ building
+
+
+def _write_run(df: DataFrame, path: str, run: str) -> None:
+    df.write.mode("append").partitionBy("year").parquet(f"{path}/run={run}")
 
 
 def write_years(
-    spark: SparkSession, catalog: DataFrame, lines: DataFrame, paths: BuildPaths, years: list[int]
+    spark: SparkSession, catalog: DataFrame, lines: DataFrame, paths: BuildPaths, run: str, years: dict[int, str | None]
 ) -> None:
-    """Collate and write the yearly tables (and quarantine) of the given years."""
-    if not years:
-        return
-    cat = catalog.where(F.col("year").isin(*years))
-    collated = collate.collate_all(cat, lines)
-    write_partitioned(collated.drugs, paths.yearly_drugs)
-    write_partitioned(collated.ingredients, paths.yearly_ingredients)
-    quarantine = collate.product_rows(cat, lines).where(F.col("_reject").isNotNull()).select(
-        "year", "file_id", "line_no", F.col("_reject").alias("reason")
-    ).dropDuplicates(["file_id", "line_no"])
-    write_partitioned(quarantine, paths.quarantine)
-    done = spark.createDataFrame([(y,) for y in years], BUILT_YEARS_SCHEMA)
-    done.write.mode("append").parquet(paths.built_years)
-
-
-def read_yearly(spark: SparkSession, paths: BuildPaths, years: DataFrame | None = None):
-    """Yearly drug and ingredient tables of an output folder (optionally only ``years``)."""
-    drugs = spark.read.parquet(paths.yearly_drugs)
-    ings = spark.read.parquet(paths.yearly_ingredients)
-    if years is not None:
-        drugs = drugs.join(F.broadcast(years), "year", "left_semi")
-        ings = ings.join(F.broadcast(years), "year", "left_semi")
-    return drugs, ings
-
-
-def combine_directories(spark: SparkSession, paths: BuildPaths, years: DataFrame | None = None):
-    """Recombine the drug and ingredient directories from the yearly tables."""
-    drugs, ings = read_yearly(spark, paths, years)
-    directory.drug_directory(drugs).write.mode("overwrite").parquet(paths.drug_directory)
-    directory.ingredient_directory(ings).write.mode("overwrite").parquet(paths.ingredient_directory)
+    """Collate the given years, era by era, and record each era's years when written."""
+    eras = [[y for y in years if first <= y <= last] for _, first, last in rules.ERA_BOUNDS]
+    for own in [e for e in eras if e] or [[]]:
+        cat = catalog.where(F.col("year").isin(*own))
+        collated = collate.collate_all(cat, lines)
+        _write_run(collated.drugs, paths.yearly_drugs, run)
+        _write_run(collated.ingredients, paths.yearly_ingredients, run)
+        rejected = collate.product_rows(cat, lines).where(F.col("_reject").isNotNull()).select(
+            "year", "file_id", "line_no", F.col("_reject").alias("reason")
+        )
+        _write_run(rejected.dropDuplicates(["file_id", "line_no"]), paths.quarantine, run)
+        done = spark.createDataFrame([(run, y, years[y]) for y in own], BUILT_YEARS_SCHEMA)
+        done.coalesce(1).write.mode("append").parquet(paths.built_years)
+
+
+def read_yearly(spark: SparkSession, paths: BuildPaths, name: str, like: DataFrame) -> DataFrame:
+    """A yearly table as last recorded, with the columns of ``like``."""
+    # Read by schema, because a table may hold no rows at all.
+    table = spark.read.schema(like.schema.add("run", "string")).parquet(getattr(paths, name))
+    live = current_years(spark, paths).where("signature IS NOT NULL").select("run", "year")
+    return table.join(live, ["run", "year"], "left_semi").select(*like.columns)
 
 
 def build_directory(
@@ -116,32 +164,35 @@ def build_directory(
     strict: bool = False,
     skip_copies: bool = True,
 ) -> DataFrame:
-    """Verify, collate every year, combine and write; return the drug directory.
+    """Verify, collate every year that is not up to date, combine and write; return the
+    drug directory.
 
     Years outside the eras and kinds an era does not know raise. With
     ``strict``, any file that is missing or fails its checksum stops the run
-    before anything is collated.
+    before anything is collated. Only files of years that are not up to date are read.
     """
     paths = BuildPaths(out_dir)
-    all_catalog = catalog_ops.snapshot_catalog(files)
     # Fail fast on unknown years or kinds, before any heavy work.
-    all_catalog.select("action").where(F.col("action") == "error").limit(1).collect()
-
-    verification = read_parquet_or_none(spark, paths.verification)
-    if verification is None:
-        checksums.checksum_verify(files, lines).write.mode("overwrite").parquet(paths.verification)
-        verification = spark.read.parquet(paths.verification)
+    catalog_ops.snapshot_catalog(files).select("action").where(F.col("action") == "error").limit(1).collect()
+
+    status = year_status(current_years(spark, paths), files).where("stale").collect()  # a row per capture year
+    stale = {r.year: r.signature for r in status}
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    changed = files.where(catalog_ops.capture_year("capture_ts").isin(*stale))
+    own_lines = lines.join(changed.select("file_id"), "file_id", "left_semi")
+    checksums.checksum_verify(changed, own_lines).write.parquet(f"{paths.verification}/run={run}")
+    verification = spark.read.parquet(f"{paths.verification}/run={run}")
     if strict:
         checksums.require_all_ok(verification)
 
-    catalog = catalog_ops.snapshot_catalog(verified_files(files, verification, skip_copies))
-    done = built_years(spark, paths)
-    todo = catalog.select("year").distinct()
-    if done is not None:
-        todo = todo.join(done, "year", "left_anti")
-    years = sorted(r.year for r in todo.collect())  # at most one row per capture year
-    write_years(spark, catalog, lines, paths, years)
-    combine_directories(spark, paths)
+    catalog = catalog_ops.snapshot_catalog(verified_files(changed, verification, skip_copies))
+    if stale or read_parquet_or_none(spark, paths.built_years) is None:
+        write_years(spark, catalog, own_lines, paths, run, stale)
+    like = collate.collate_all(catalog, own_lines)
+    drugs = read_yearly(spark, paths, "yearly_drugs", like.drugs)
+    ingredients = read_yearly(spark, paths, "yearly_ingredients", like.ingredients)
+    directory.drug_directory(drugs).write.mode("overwrite").parquet(paths.drug_directory)
+    directory.ingredient_directory(ingredients).write.mode("overwrite").parquet(paths.ingredient_directory)
     return spark.read.parquet(paths.drug_directory)
 
 

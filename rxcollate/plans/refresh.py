@@ -1,10 +1,8 @@
 """Incremental refresh of a directory build when files land late or change.
 
-A year's input is the set of its manifest rows (kind, capture time, MD5,
-manifest position). A year is stale when that set differs between what the
-previous build saw and the manifest now, or when it disappeared. Only stale
-years are collated again and their partitions overwritten; the directories
-are then recombined from the yearly tables of the years that still exist.
+A year is stale when its set of manifest rows or the parsing rules of its era
+differ from what the folder was built with, or when its files disappeared. Only
+stale years are read and collated again; the directories are then recombined.
 """
 
 from __future__ import annotations
@@ -12,63 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcollate.plans.build import (
-    BuildPaths,
-    build_directory,
-    combine_directories,
-    verified_files,
-    write_years,
-)
-from rxcollate.sources import catalog as catalog_ops
-from rxcollate.sources import checksums
+from rxcollate.plans.build import BuildPaths, build_directory, current_years, year_status
+from rxcollate.session import cut_lineage
 
 
-def year_signatures(files: DataFrame) -> DataFrame:
-    """Per capture year: the sorted set of its manifest rows and the file count."""
-    row = F.struct("kind", "capture_ts", F.lower("md5").alias("md5"), "manifest_pos")
-    return files.groupBy(catalog_ops.capture_year("capture_ts").alias("year")).agg(
-        F.array_sort(F.collect_set(row)).alias("signature"),
-        F.count(F.lit(1)).alias("files"),
-    )
-
-
-def stale_years(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Compare two manifests year by year: (year, stale, files now)."""
-    p = year_signatures(previous).withColumnRenamed("signature", "_p").drop("files")
-    c = year_signatures(current).withColumnRenamed("signature", "_c")
-    return p.join(c, "year", "full").select(
-        "year",
-        (F.col("_p").isNull() | F.col("_c").isNull() | (F.col("_p") != F.col("_c"))).alias("stale"),
-        F.coalesce(F.col("files"), F.lit(0)).cast("long").alias("files"),
-    )
-
-
-def refresh(
-    spark: SparkSession,
-    previous_files: DataFrame,
-    files: DataFrame,
-    lines: DataFrame,
-    out_dir: str,
-) -> DataFrame:
-    """Bring a build output made from ``previous_files`` up to date with ``files``.
-
-    Returns (year, stale, files). Stale years are verified and collated again;
-    fresh years' partitions are not rewritten. Years without files any more
-    are left out of ``built_years`` and of the recombined directories.
-    """
-    paths = BuildPaths(out_dir)
-    status = stale_years(previous_files, files)
-    stale = [r.year for r in status.where("stale").select("year").collect()]  # one row per year
-    live = status.where(F.col("files") > 0).select("year")
-
-    # Only the stale years' files are read (and verified) again.
-    changed = files.where(catalog_ops.capture_year("capture_ts").isin(*stale))
-    verification = checksums.checksum_verify(changed, lines)
-    verification.write.mode("overwrite").parquet(paths.verification_refresh)
-    verification = spark.read.parquet(paths.verification_refresh)
-    catalog = catalog_ops.snapshot_catalog(verified_files(changed, verification))
-    write_years(spark, catalog, lines, paths, stale)
-    combine_directories(spark, paths, live)
+def refresh(spark: SparkSession, files: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Bring a build output up to date with ``files``; returns (year, stale, files)."""
+    status = year_status(current_years(spark, BuildPaths(out_dir)), files)
+    status = cut_lineage(status.select("year", "stale", "files"))  # as it was before the build
+    build_directory(spark, files, lines, out_dir)
     return status
 
 
@@ -78,4 +28,4 @@ def refresh_from_cutoff(
     """Build from the files landed by ``cutoff``, then refresh with all files."""
     previous = files.where(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(cutoff)))
     build_directory(spark, previous, lines, out_dir)
-    return refresh(spark, previous, files, lines, out_dir)
+    return refresh(spark, files, lines, out_dir)

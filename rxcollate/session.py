@@ -1,4 +1,4 @@
-"""Session helpers: table loading, shared work folders, size-checked broadcast.
+"""Session helpers: table loading and shared work folders.
 
 Work folders for lineage cuts and written intermediate tables live under the
 shared folder the cluster names in ``spark.checkpoint.dir``. On a local master
@@ -25,9 +25,6 @@ PROJECT_TABLES = (
     "category_entries",
 )
 
-# Row count under which a lookup side is broadcast; above it, a shuffle join.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
@@ -100,13 +97,3 @@ def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         return df
     except AnalysisException:
         return None
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Return ``df`` with a broadcast hint when it has at most ``row_limit`` rows.
-
-    The count runs once on the (small) lookup side; above the limit the
-    DataFrame is returned as is and the planner picks a shuffle join.
-    """
-    n = df.limit(row_limit + 1).count()
-    return F.broadcast(df) if n <= row_limit else df

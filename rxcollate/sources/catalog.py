@@ -121,7 +121,7 @@ def capture_time(capture_ts: Column | str = "capture_ts") -> Column:
 
 def late_file_report(files: DataFrame, lag_days: int = 30) -> DataFrame:
     """Files landed more than ``lag_days`` after their capture time."""
-    seconds = F.timestamp_diff("SECOND", capture_time("capture_ts"), F.col("landed_at"))
+    seconds = F.timestamp_diff("MICROSECOND", capture_time("capture_ts"), F.col("landed_at")) / 1e6
     return (
         files.withColumn("_secs", seconds)
         .where(F.col("_secs") > F.lit(lag_days * 86400))

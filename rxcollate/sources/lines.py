@@ -31,9 +31,6 @@ PROVENANCE = ("file_id", "line_no", "year", "manifest_pos")
 # Widest product layout position used (0-based) plus one.
 PRODUCT_FIELD_SLOTS = 18
 
-# Product files up to which the per-file layout table is broadcast.
-SNIFF_BROADCAST_FILES = 1_000_000
-
 
 def files_for(catalog: DataFrame, layouts: Iterable[str]) -> DataFrame:
     """Catalog rows of files read with one of the given layouts."""
@@ -218,10 +215,13 @@ def product_layout_sniff(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     ``17`` or ``other`` and selects the column positions; the line is a header
     when its first field is exactly one of the known header names.
     """
+    # The lowest line number needs no text; only those lines are then read and decoded.
+    products = files_for(catalog, ["product"])
+    lowest = lines_of(products, lines).groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     first = (
-        product_lines(catalog, lines)
-        .groupBy("file_id")
-        .agg(F.min_by("text", "line_no").alias("_first"), F.min("line_no").alias("first_line_no"))
+        lines.join(lowest, ["file_id", "line_no"])
+        .select("file_id", F.col("line_no").alias("first_line_no"), latin1_text("line").alias("_first"))
+        .dropDuplicates(["file_id"])
     )
     parts = F.split("_first", "\t", -1)
     fields = F.size(parts)
@@ -273,10 +273,6 @@ def parse_products(
     """
     tokens = tuple(tokens)
     sniff = product_layout_sniff(catalog, lines)
-    # One sniff row per product file: broadcast when the manifest says the
-    # number of product files is small, so the lines are never shuffled here.
-    if files_for(catalog, ["product"]).limit(SNIFF_BROADCAST_FILES + 1).count() <= SNIFF_BROADCAST_FILES:
-        sniff = F.broadcast(sniff)
     src = product_lines(catalog, lines).drop("layout").join(sniff, "file_id")
     src = src.where(
         ~(F.col("header") & (F.col("line_no") == F.col("first_line_no")))

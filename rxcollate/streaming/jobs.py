@@ -142,14 +142,14 @@ def checksum_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("file_id")
-        own_lines = lines.join(F.broadcast(ids), "file_id", "left_semi")
+        own_lines = lines.join(ids, "file_id", "left_semi")
         result = checksums.verification_report(checksums.checksum_verify(batch, own_lines))
         result.write.mode("overwrite").parquet(f"{out_dir}/verified/batch={batch_id}")
         written = batch.sparkSession.read.parquet(f"{out_dir}/verified/batch={batch_id}")
         failures = written.where(F.col("status") != "ok")
         failures.write.mode("overwrite").parquet(f"{out_dir}/failures/batch={batch_id}")
-        for row in failures.limit(100).collect():
-            log.warning("file %s failed verification: %s", row.file_id, row.status)
+        if count := failures.count():
+            log.warning("%d files failed verification, listed in %s/failures/batch=%s", count, out_dir, batch_id)
 
     return _run(files_stream.writeStream.foreachBatch(process), checkpoint, once)
 
@@ -168,8 +168,8 @@ def archive_stream(
         written = batch.sparkSession.read.parquet(f"{out_dir}/harvested/batch={batch_id}")
         corrupt = archive_ops.corrupt_archives(written)
         corrupt.write.mode("overwrite").parquet(f"{out_dir}/corrupt/batch={batch_id}")
-        for row in corrupt.limit(100).collect():
-            log.warning("archive %s (%s %s) is unreadable", row.archive_id, row.source, row.capture_ts)
+        if count := corrupt.count():
+            log.warning("%d archives are unreadable, listed in %s/corrupt/batch=%s", count, out_dir, batch_id)
 
     return _run(harvested.writeStream.foreachBatch(process), checkpoint, once)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rxcollate import jobs
-from rxcollate.operators.lineage import connected_components
+from rxcollate.operators.components import connected_components
+from rxcollate.operators.lineage import linked_components
 from rxcollate.operators.ranking import global_row_number
 
 
@@ -46,10 +47,18 @@ def test_connected_components_match_union_find(spark):
     expected = {n: min(comp_members[find(n)]) for n in nodes}
     ndf = spark.createDataFrame([(n,) for n in nodes], "ndc string")
     mdf = spark.createDataFrame(members, "year int, lookup string, ndc string")
-    got = {r.ndc: r.component for r in connected_components(ndf, mdf).collect()}
+    got = {r.ndc: r.component for r in linked_components(ndf, mdf).collect()}
     assert got == expected
 
 
+def test_a_long_chain_is_one_component(spark):
+    nodes = list(range(500))
+    random.Random(5).shuffle(nodes)
+    edges = list(zip(nodes, nodes[1:])) + [(1000, 1001), (1001, 1001), (None, 7)]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert got == {**{n: 0 for n in nodes}, 1000: 1000, 1001: 1000}
+
+
 def test_results_ignore_partitioning(spark, small_dir):
     base = {tuple(r) for r in jobs.drug_directory(spark, small_dir).collect()}
     prev = spark.conf.get("spark.sql.shuffle.partitions")

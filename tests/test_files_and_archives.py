@@ -58,8 +58,24 @@ def _zip(members: dict, stub: bytes = b"") -> bytes:
     return stub + buf.getvalue()
 
 
+def _damaged(flip: bool) -> bytes:
+    """A compressed archive with flipped data bytes, or with its member marked as encrypted."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("listings.txt", bytes(range(256)) * 40)
+    data = bytearray(buf.getvalue())
+    if flip:
+        data[45:75] = bytes(255 - x for x in data[45:75])
+    else:
+        data[6] |= 1
+        data[data.rindex(b"PK\x01\x02") + 8] |= 1
+    return bytes(data)
+
+
 def test_archive_harvest_cases(spark):
     rows = [
+        (6, "f.zip", "20080101000000", _damaged(flip=True)),
+        (7, "g.zip", "20090101000000", _damaged(flip=False)),
         (1, "a.zip", "20030101000000", _zip({"listings.txt": b"low", "LISTINGS.TXT": b"up",
                                              "README.txt": b"r"})),
         (2, "b.exe", "20040101000000", _zip({"FORMULAT.TXT": b"f"}, stub=b"MZ" + b"\0" * 500)),
@@ -75,6 +91,8 @@ def test_archive_harvest_cases(spark):
         (2, "formulat"): ("FORMULAT.TXT", b"f", "ok"),
         (3, None): (None, None, "corrupt"),
         (4, None): (None, None, "corrupt"),
+        (6, None): (None, None, "corrupt"),
+        (7, None): (None, None, "corrupt"),
     }
 
 

@@ -1,12 +1,15 @@
 """The written build: restartable, equal to the lazy jobs, refresh equals rebuild."""
 
+import hashlib
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from rxcollate import jobs
-from rxcollate.plans.build import BuildPaths, build_directory
-from rxcollate.plans.refresh import refresh_from_cutoff
+from rxcollate import rules
+from rxcollate.plans.build import BuildPaths, build_directory, current_years, year_status
+from rxcollate.plans.refresh import refresh, refresh_from_cutoff
+from rxcollate.rules import FIXED_WIDTH_LAYOUTS
 from rxcollate.session import read_table
 from rxcollate.sources import checksums
 from rxcollate.operators import collate, directory
@@ -34,14 +37,10 @@ def test_build_equals_lazy_jobs_and_restarts(spark, small_dir, tmp_out):
     assert built == rows(exp_drugs)
     paths = BuildPaths(out)
     assert rows(spark.read.parquet(paths.ingredient_directory)) == rows(exp_ings)
-    years = {r.year for r in spark.read.parquet(paths.built_years).collect()}
-    # A restart with every year recorded writes no yearly partition again.
-    before = {p: os.path.getmtime(os.path.join(paths.yearly_drugs, p))
-              for p in os.listdir(paths.yearly_drugs) if p.startswith("year=")}
+    # A restart with every year recorded collates nothing again.
+    recorded = rows(spark.read.parquet(paths.built_years))
     again = rows(build_directory(spark, files, lines, out))
-    after = {p: os.path.getmtime(os.path.join(paths.yearly_drugs, p)) for p in before}
-    assert again == built and before == after
-    assert {int(p.split("=")[1]) for p in before} <= years
+    assert again == built and rows(spark.read.parquet(paths.built_years)) == recorded
 
 
 def test_refresh_equals_full_rebuild(spark, small_dir, tmp_out):
@@ -57,3 +56,67 @@ def test_refresh_equals_full_rebuild(spark, small_dir, tmp_out):
     assert rows(spark.read.parquet(paths.drug_directory)) == expected
     assert rows(spark.read.parquet(paths.ingredient_directory)) == rows(
         spark.read.parquet(BuildPaths(full).ingredient_directory))
+
+
+def small_store(spark, kept=lambda f: True):
+    """Three listings files of three years, one drug each, made up for the test."""
+    files, lines = [], []
+    for i, (year, code) in enumerate([(2001, "11"), (2003, "22"), (2007, "33")]):
+        kind_lines = [listing(year, code)]
+        digest = hashlib.md5(b"".join(x + b"\n" for x in kind_lines)).hexdigest()
+        files.append((i, "listings", f"{year}0101000000", digest, i))
+        lines += [(i, n + 1, bytearray(x)) for n, x in enumerate(kind_lines)]
+    manifest = "file_id long, kind string, capture_ts string, md5 string, manifest_pos long"
+    return (spark.createDataFrame([f for f in files if kept(f)], manifest),
+            spark.createDataFrame(lines, "file_id long, line_no long, line binary"))
+
+
+def listing(year, code):
+    layout = FIXED_WIDTH_LAYOUTS["old_listings" if year < 2006 else "mid_listings"]
+    values = {"lookup": code, "lblcode": code, "prodcode": "1", "tradename": "DRUG " + code}
+    return "".join(values.get(name, "").ljust(width) for name, width in layout).encode()
+
+
+def names(df):
+    return sorted(r.proprietary_name or r.name for r in df.collect())
+
+
+def test_refresh_drops_years_without_files_or_rows(spark, tmp_out):
+    files, lines = small_store(spark)
+    assert names(build_directory(spark, files, lines, tmp_out)) == ["DRUG 11", "DRUG 22", "DRUG 33"]
+    # 2003 disappears, and the file of 2007 no longer matches its checksum.
+    changed = small_store(spark, lambda f: f[0] != 1)[0].withColumn(
+        "md5", F.when(F.col("file_id") == 2, "0" * 32).otherwise(F.col("md5")))
+    status = {r.year: (r.stale, r.files) for r in refresh(spark, changed, lines, tmp_out).collect()}
+    assert status == {2001: (False, 1), 2003: (True, 0), 2007: (True, 1)}
+    assert names(spark.read.parquet(BuildPaths(tmp_out).drug_directory)) == ["DRUG 11"]
+    # Building again on the same folder changes nothing; nor do the old years come back.
+    assert names(build_directory(spark, changed, lines, tmp_out)) == ["DRUG 11"]
+
+
+def test_changed_parsing_rules_make_an_era_stale(spark, tmp_out, monkeypatch):
+    files, lines = small_store(spark)
+    build_directory(spark, files, lines, tmp_out)
+    monkeypatch.setattr(rules, "WIDE_LISTING_CAPTURES", ("20070101000000x",))
+    status = {r.year: r.stale for r in year_status(current_years(spark, BuildPaths(tmp_out)), files).collect()}
+    assert status == {2001: False, 2003: False, 2007: True}
+
+
+def test_stopped_build_redoes_only_unfinished_years(spark, tmp_out, monkeypatch):
+    files, lines = small_store(spark)
+    whole = collate.collate_all
+
+    def stops(catalog, lines, *rest):
+        if 2007 in {r.year for r in catalog.select("year").collect()}:
+            raise RuntimeError("stopped")
+        return whole(catalog, lines, *rest)
+
+    monkeypatch.setattr(collate, "collate_all", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        build_directory(spark, files, lines, tmp_out)
+    monkeypatch.setattr(collate, "collate_all", whole)
+    first = {r.year: r.run for r in current_years(spark, BuildPaths(tmp_out)).collect()}
+    assert set(first) == {2001, 2003}
+    assert names(build_directory(spark, files, lines, tmp_out)) == ["DRUG 11", "DRUG 22", "DRUG 33"]
+    second = {r.year: r.run for r in current_years(spark, BuildPaths(tmp_out)).collect()}
+    assert {y: second[y] for y in first} == first and 2007 in second
