@@ -27,15 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rxcollate.llm.shingles import set_name, shingle_set, signatures
+from rxcollate.llm.shingles import part_contents, set_name, shingle_set, signatures, single_shingles
 from rxcollate.llm.words import hashed_words, mix, text_blocks
 from rxcollate.operators.components import connected_components
 from rxcollate.session import cut_lineage, new_work_dir
 
 SIGNATURES_PER_BUCKET = 2_000_000
 FLUSH_SIGNATURES = 1_000_000
-OUTLINE_BITS = 10
-ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("size", "<i4")])
+OUTLINE_BITS = (6, 12)  # least and most cells of an outline, as powers of two
+ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("size", "<i4"), ("lead", "?")])
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -54,8 +54,24 @@ def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def _outline(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of OUTLINE cells, 255 standing for more."""
-    return np.minimum(np.bincount(mix(shingles) >> np.uint64(64 - OUTLINE_BITS), minlength=1 << OUTLINE_BITS), 255).astype(np.uint8).tobytes()
+    """How many shingles fall into each of about as many cells, 255 standing for more."""
+    bits = min(max(len(shingles).bit_length() - 1, OUTLINE_BITS[0]), OUTLINE_BITS[1])
+    return np.minimum(np.bincount(mix(shingles) >> np.uint64(64 - bits), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def _outlines_apart(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """By how many shingles the outlines of each pair differ; the finer one is made coarser."""
+    cells = np.array([[len(x), len(y)] for x, y in zip(a, b)]).reshape(-1, 2)
+    out = np.zeros(len(a), dtype=np.int64)
+    for both in np.unique(cells, axis=0):
+        rows = np.flatnonzero((cells == both).all(axis=1))
+        left, right = (
+            np.frombuffer(b"".join([side[i] for i in rows]), np.uint8)
+            .reshape(len(rows), both.min(), -1).sum(axis=2, dtype=np.int32)
+            for side in (a, b)
+        )
+        out[rows] = np.abs(left - right).sum(axis=1)
+    return out
 
 
 def shingle_sets(docs: DataFrame, size: int = 5, with_shingles: bool = False) -> DataFrame:
@@ -94,7 +110,7 @@ def common_signatures(
     def run(batches):
         for batch in batches:
             found = {set_name(s): s for _, s in _sets(batch.column("text"), size) if len(s)}
-            out = [signatures(s, percent, every=True) for s in found.values()]
+            out = [x for s in found.values() for x in (*part_contents(s, percent), single_shingles(s))]
             values = np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(values)], names=["signature"])
 
@@ -106,7 +122,7 @@ def common_signatures(
 
 
 def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) -> DataFrame:
-    """(group, node, size): sets of nodes that share a signature, each set once per bucket."""
+    """(group, node, size, lead): sets of nodes that share a signature, each set once per bucket."""
     common = docs.sparkSession.sparkContext.broadcast(common_signatures(docs, percent, size))
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -127,9 +143,10 @@ def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) ->
             for _, shingles in _sets(batch.column("text"), size):
                 if len(shingles) == 0:
                     continue
-                own = signatures(shingles, percent, common.value)
+                own, leads = signatures(shingles, percent, common.value)
                 entries = np.empty(len(own), ENTRY)
-                entries["signature"], entries["node"], entries["size"] = own, set_name(shingles), len(shingles)
+                entries["signature"], entries["lead"] = own, leads
+                entries["node"], entries["size"] = set_name(shingles), len(shingles)
                 found.append(entries)
                 held += len(own)
                 if held >= FLUSH_SIGNATURES:
@@ -151,10 +168,11 @@ def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) ->
         signature = entries["signature"]
         begins = np.flatnonzero(np.concatenate(([True], signature[1:] != signature[:-1])))
         counts = np.diff(np.append(begins, len(entries)))
-        # Different signatures shared by the same nodes are one group.
-        names = np.add.reduceat((entries["node"].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93)) ** 3, begins)
+        # Different signatures shared by the same nodes, led by the same, are one group.
+        named = entries["node"].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + entries["lead"]
+        names = np.add.reduceat(named**3, begins)
         _, kept = np.unique(names, return_index=True)
-        kept = kept[counts[kept] > 1]
+        kept = kept[(counts[kept] > 1) & np.logical_or.reduceat(entries["lead"], begins)[kept]]
         chosen = np.zeros(len(begins), dtype=bool)
         chosen[kept] = True
         rows = np.repeat(chosen, counts)
@@ -163,12 +181,12 @@ def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) ->
             part = entries[rows][i : i + 100_000]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group[i : i + 100_000]), pa.array(np.ascontiguousarray(part["node"])),
-                 pa.array(np.ascontiguousarray(part["size"]))],
-                names=["group", "node", "size"],
+                 pa.array(np.ascontiguousarray(part["size"])), pa.array(np.ascontiguousarray(part["lead"]))],
+                names=["group", "node", "size", "lead"],
             )
 
     signed = docs.select(F.col("text").cast("string")).mapInArrow(sign, "bucket int, entries binary")
-    return signed.repartition(buckets, "bucket").mapInArrow(meet, "group long, node long, size int")
+    return signed.repartition(buckets, "bucket").mapInArrow(meet, "group long, node long, size int, lead boolean")
 
 
 def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
@@ -177,11 +195,7 @@ def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 1 << OUTLINE_BITS).astype(np.int16)
-                for c in ("oa", "ob")
-            )
-            apart = np.abs(a - b).sum(axis=1)
+            apart = _outlines_apart(batch.column("oa").to_pylist(), batch.column("ob").to_pylist())
             both = batch.column("na").to_numpy() + batch.column("nb").to_numpy()
             near = apart * (100 + percent) <= (100 - percent) * both
             yield batch.select(["a", "b"]).filter(pa.array(near))
@@ -212,28 +226,41 @@ def _sets_of(docs: DataFrame, outlines: DataFrame, pairs: DataFrame, size: int)
     return stored(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingles")
 
 
+def _pairs_with_first(members: DataFrame, centres: int, percent: int) -> DataFrame:
+    """(a, b, members): nodes b of a group with those of its first ``centres`` leading nodes a
+    that come before b, are not connected with it yet and are large enough to be similar;
+    ``members`` counts the group."""
+    counted = members.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("group")))
+    c, m = members.where(F.col("lead") & (F.col("turn") <= centres)).alias("c"), counted.alias("m")
+    return c.join(
+        m,
+        (F.col("c.group") == F.col("m.group")) & (F.col("c.turn") < F.col("m.turn"))
+        & (F.col("c.component") != F.col("m.component"))
+        & (F.col("c.size") * 100 >= F.col("m.size") * percent),
+    ).select(F.col("c.node").alias("a"), F.col("m.node").alias("b"), "m.members")
+
+
 def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) -> DataFrame:
     """(node, component) of all nodes linked with another one; ``named`` is ``shingle_sets(docs)``."""
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     # A document has about a third as many signatures as shingles.
     buckets = max(16, int(total) // (3 * SIGNATURES_PER_BUCKET))
     groups = candidate_groups(docs, percent, size, buckets).distinct()
-    by_rank = Window.partitionBy("group").orderBy("size", "node")
-    groups = stored(groups.withColumn("rank", F.row_number().over(by_rank)), "groups")
+    # A node's turn comes after the leading nodes before it, smaller sets first.
+    before = Window.partitionBy("group").orderBy("size", "node").rowsBetween(Window.unboundedPreceding, -1)
+    turn = F.coalesce(F.count(F.when(F.col("lead"), 1)).over(before), F.lit(0)) + 1
+    groups = stored(groups.withColumn("turn", turn), "groups")
     met = named.join(groups.select("node").distinct(), "node", "left_semi")
     outlines = stored(met.dropDuplicates(["node"]), "outlines")
 
     members = groups.withColumn("component", F.col("node"))
     links = checked = components = None
-    centres = 1
+    centres = 0
     while True:
-        c, m = members.where(F.col("rank") <= centres).alias("c"), members.alias("m")
-        close = F.col("c.size") * 100 >= F.col("m.size") * percent
-        pairs = c.join(
-            m,
-            (F.col("c.group") == F.col("m.group")) & (F.col("c.rank") < F.col("m.rank"))
-            & (F.col("c.component") != F.col("m.component")) & close,
-        ).select(F.col("c.node").alias("a"), F.col("m.node").alias("b")).distinct()
+        pairs = _pairs_with_first(members, max(centres, 1), percent)
+        if centres == 0:  # at first, every node meets only the head of its largest group
+            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("members", "a")).alias("a"))
+        pairs = pairs.select("a", "b").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
         pairs = cut_lineage(pairs)
@@ -243,8 +270,8 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         links = found if links is None else links.unionByName(found)
         components = connected_components(links)
         members = (
-            members.where(F.col("rank") > centres).drop("component")
-            .withColumn("rank", F.col("rank") - centres)
+            members.where(F.col("turn") > centres + F.when(F.col("lead"), 0).otherwise(1)).drop("component")
+            .withColumn("turn", F.col("turn") - centres)
             .join(components, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
         )
@@ -254,7 +281,7 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         members = cut_lineage(members.join(open_groups, "group", "left_semi"))
         if members.isEmpty():
             return components
-        centres *= 4
+        centres = max(1, 4 * centres)
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
