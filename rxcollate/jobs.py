@@ -137,6 +137,12 @@ def parallel_list_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collate.parallel_list_rejects(s.catalog, s.lines)
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected product lines per year and reason."""
+    s = Store(spark, tables_dir)
+    return collate.quarantine_summary(s.catalog, s.lines)
+
+
 def drug_classes_by_ndc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Therapeutic classes each NDC carried in the old-era files."""
     s = Store(spark, tables_dir)
@@ -262,6 +268,25 @@ def ingredient_doses_mg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classify.ingredient_doses_mg(Store(spark, tables_dir).ingredient_directory)
 
 
+def drug_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and schedule of every NDC as periods of years."""
+    return directory.drug_history(Store(spark, tables_dir).collated.drugs)
+
+
+def yearly_drug_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly drug rows of all files with a correct checksum, with their source positions."""
+    from rxcollate.plans.build import verified_files
+    from rxcollate.sources.checksums import checksum_verify
+
+    s = Store(spark, tables_dir)
+    files = verified_files(s.files, checksum_verify(s.files, s.lines))
+    drugs = collate.collate_all(catalog_ops.snapshot_catalog(files), s.lines).drugs
+    return drugs.select(
+        *DRUG_COLUMNS, "manifest_pos", "line_no",
+        F.col("sched_manifest_pos").alias("schedule_pos"), F.col("sched_line_no").alias("schedule_line"),
+    )
+
+
 def opioid_drug_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Opioid codes with the drug's last known names and schedule."""
     s = Store(spark, tables_dir)

@@ -328,6 +328,21 @@ def parallel_list_rejects(
     )
 
 
+def quarantine_summary(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+    """Per year and reason: product lines rejected, and all product lines of the year.
+
+    Years with product lines have a row for each reason, also where nothing was rejected.
+    """
+    rows = product_rows(catalog, lines, tokens).select("file_id", "line_no", "year", "_reject")
+    reasons = ("null_ndc", "unequal_lists")
+    counts = rows.dropDuplicates(["file_id", "line_no"]).groupBy("year").agg(
+        F.count(F.lit(1)).alias("product_lines"),
+        *[F.count_if(F.col("_reject") == r).alias(r) for r in reasons],
+    )
+    per_reason = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejected")) for r in reasons])
+    return counts.select("year", "product_lines", F.inline(per_reason)).select("year", "reason", "rejected", "product_lines")
+
+
 def explode_ingredient_lists(products: DataFrame) -> DataFrame:
     """Pair the ``;``-separated ingredient, amount and unit lists by position.
 

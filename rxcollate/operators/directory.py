@@ -62,6 +62,31 @@ def ndc_listing_years(yearly_drugs: DataFrame) -> DataFrame:
     )
 
 
+def drug_history(yearly_drugs: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
+    """Periods of years in which an NDC kept its name, proprietary name and schedule.
+
+    A year's data are its last row in source order, taken whole. Years without the
+    NDC do not end a period; values that return after a change begin a new one.
+    """
+    values = ("name", "proprietary_name", "schedule")
+    last = F.max_by(F.struct(*values), source_order())
+    per_year = (
+        normalized(yearly_drugs, values, tokens)
+        .where(F.col("ndc").isNotNull())
+        .groupBy("ndc", "year")
+        .agg(last.alias("_values"))
+    )
+    by_year = Window.partitionBy("ndc").orderBy("year")
+    changed = ~F.lag("_values").over(by_year).eqNullSafe(F.col("_values"))
+    return (
+        per_year.withColumn("_changed", changed.cast("int"))
+        .withColumn("_period", F.sum("_changed").over(by_year))
+        .groupBy("ndc", "_period", "_values")
+        .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+        .select("ndc", "first_year", "last_year", "_values.*")
+    )
+
+
 def discontinued_drugs(yearly_drugs: DataFrame, directory: DataFrame) -> DataFrame:
     """NDCs not listed in the latest capture year, with their last known names.
 
