@@ -1,6 +1,6 @@
 """Connected components of an edge table.
 
-Alternates two star operations until nothing changes: every node hangs its
+Alternates two star operations until only stars are left: every node hangs its
 larger neighbours (first half) and then its smaller ones (second half) onto
 the smallest node it knows. The number of passes grows with the logarithm of
 a component's size, not with its diameter. Every pass is groupBy-min plus one
@@ -30,6 +30,13 @@ def _hang_on_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
     return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or has exactly one edge, to a centre."""
+    ends = edges.select("u", F.lit(1).alias("own")).unionByName(edges.select(F.col("v").alias("u"), F.lit(0).alias("own")))
+    seen = ends.groupBy("u").agg(F.sum("own").alias("own"), F.min("own").alias("least"))
+    return seen.where("own > 1 OR (own = 1 AND least = 0)").isEmpty()
+
+
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """(node, component) for every node that has an edge to another node.
 
@@ -42,14 +49,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v")))
         .distinct()
     )
-    state = None
-    while True:
+    while not _only_stars(edges):
         edges = cut_lineage(_hang_on_smallest(_hang_on_smallest(edges, True), False))
-        digest = edges.select(
-            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))
-        ).first()  # one row
-        if digest == state:
-            break
-        state = digest
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
