@@ -281,7 +281,7 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         members = cut_lineage(members.join(open_groups, "group", "left_semi"))
         if members.isEmpty():
             return components
-        centres = max(1, 4 * centres)
+        centres = 16 * centres or 8
 
 
 def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
