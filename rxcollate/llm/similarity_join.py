@@ -246,10 +246,14 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
     # A document has about a third as many signatures as shingles.
     buckets = max(16, int(total) // (3 * SIGNATURES_PER_BUCKET))
     groups = candidate_groups(docs, percent, size, buckets).distinct()
-    # A node's turn comes after the leading nodes before it, smaller sets first.
-    before = Window.partitionBy("group").orderBy("size", "node").rowsBetween(Window.unboundedPreceding, -1)
+    # A node's turn comes after the leading nodes before it, smaller sets first. Among equally
+    # large ones, those in the fewest groups come first: the fewer uncommon signatures a text
+    # has, the closer it is to what others were copied from, so it links most of them at once,
+    # and connected nodes are not compared again.
+    groups = groups.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("node")))
+    before = Window.partitionBy("group").orderBy("size", "met", "node").rowsBetween(Window.unboundedPreceding, -1)
     turn = F.coalesce(F.count(F.when(F.col("lead"), 1)).over(before), F.lit(0)) + 1
-    groups = stored(groups.withColumn("turn", turn), "groups")
+    groups = stored(groups.withColumn("turn", turn).drop("met"), "groups")
     met = named.join(groups.select("node").distinct(), "node", "left_semi")
     outlines = stored(met.dropDuplicates(["node"]), "outlines")
 
