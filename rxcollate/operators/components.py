@@ -17,15 +17,15 @@ from rxcollate.session import cut_lineage
 
 
 def _hang_on_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
-    """One star operation over (u, v) with u > v; the result has the same form."""
+    """One star operation over (u, v) with u > v; the result has the same form. Edges
+    repeat after the first half; the second half makes them distinct again."""
     seen = edges
     if both_ways:
         seen = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     smallest = seen.groupBy("u").agg(F.min("v").alias("m"))
     if both_ways:
         smallest = smallest.select("u", F.least("u", "m").alias("m"))
-        moved = seen.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        return moved.distinct()
+        return seen.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     moved = seen.join(smallest, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return moved.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
 
