@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxcollate.llm.shingles import part_contents, set_name, shingle_set, signatures, single_shingles
@@ -74,19 +74,25 @@ def _outlines_apart(a: list[bytes], b: list[bytes]) -> np.ndarray:
     return out
 
 
+def row_key() -> Column:
+    """Names a row of (doc_id, text) by both, so that rows without a doc_id have a name too."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def shingle_sets(docs: DataFrame, size: int = 5, with_shingles: bool = False) -> DataFrame:
-    """(doc_id, node, n_shingles, outline or shingles) of every row; ``node`` names the
-    set and is NULL where it is empty."""
+    """(doc_id, key, node, n_shingles, outline or shingles) of every row; ``key`` is its
+    ``row_key``, ``node`` names the set and is NULL where it is empty."""
 
     def run(batches):
         for batch in batches:
             found = [s for _, s in _sets(batch.column("text"), size)]
             columns = [
                 batch.column("doc_id"),
+                batch.column("key"),
                 pa.array([set_name(s) if len(s) else None for s in found], pa.int64()),
                 pa.array([len(s) for s in found], pa.int64()),
             ]
-            names = ["doc_id", "node", "n_shingles"]
+            names = ["doc_id", "key", "node", "n_shingles"]
             if with_shingles:
                 ends = np.cumsum([0] + [len(s) for s in found]).astype(np.int32)
                 values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
@@ -97,8 +103,9 @@ def shingle_sets(docs: DataFrame, size: int = 5, with_shingles: bool = False) ->
                 names.append("outline")
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = "doc_id long, node long, n_shingles long, " + ("shingles array<long>" if with_shingles else "outline binary")
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    schema = "doc_id long, key long, node long, n_shingles long, " + ("shingles array<long>" if with_shingles else "outline binary")
+    rows = docs.select(F.col("doc_id").cast("long"), row_key().alias("key"), F.col("text").cast("string"))
+    return rows.mapInArrow(run, schema)
 
 
 def common_signatures(
@@ -220,9 +227,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _sets_of(docs: DataFrame, outlines: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """(node, shingles) of all nodes in ``pairs``, read from one document of each."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = outlines.join(nodes, "node", "left_semi").select("doc_id", "node")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = shingle_sets(texts, size, with_shingles=True).join(wanted, ["doc_id", "node"], "left_semi")
+    wanted = outlines.join(nodes, "node", "left_semi").select("key", "node")
+    texts = docs.withColumn("key", row_key()).join(wanted.select("key").distinct(), "key", "left_semi")
+    sets = shingle_sets(texts, size, with_shingles=True).join(wanted, ["key", "node"], "left_semi")
     return stored(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingles")
 
 
@@ -303,7 +310,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5)
     named = stored(shingle_sets(docs, size), "sets")
     linked = similar_nodes(docs, named.where("node IS NOT NULL"), percent, size)
     whole = F.coalesce("component", "node")
-    placed = named.drop("outline").join(linked, "node", "left").withColumn("component", whole)
+    placed = named.drop("key", "outline").join(linked, "node", "left").withColumn("component", whole)
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")

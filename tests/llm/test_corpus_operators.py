@@ -62,6 +62,17 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert len(set(group)) < len(texts) - 5
 
 
+def test_copies_without_id_keep_the_links_of_their_text(spark):
+    rng = random.Random(7)
+    base = words(rng, 100)
+    near = base.rsplit(" ", 1)[0] + " changed"
+    # The copy without an id comes first, so it is the one that stands for the text.
+    rows = [(None, base), (4, base), (3, near), (None, near), (9, words(rng, 100))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = similarity_join.near_duplicate_components(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 3), (0, 3), (3, 3), (4, 3), (9, 9)]
+
+
 def test_repeated_passages_are_cut_once(docs, texts):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert [got[i].removed_lines for i in range(20, 24)] == [[], [1], [1], [1]]
