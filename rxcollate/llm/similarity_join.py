@@ -295,6 +295,16 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         centres = 16 * centres or 8
 
 
+def _placed(docs: DataFrame, percent: int, size: int) -> DataFrame:
+    """(doc_id, key, n_shingles, component) of every row; ``component`` is NULL without shingles."""
+    docs = docs.select("doc_id", "text")
+    named = stored(shingle_sets(docs, size), "sets")
+    linked = similar_nodes(docs, named.where("node IS NOT NULL"), percent, size)
+    return named.join(linked, "node", "left").select(
+        "doc_id", "key", "n_shingles", F.coalesce("component", "node").alias("component")
+    )
+
+
 def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of ``docs`` (doc_id, text).
 
@@ -306,12 +316,22 @@ def near_duplicate_components(docs: DataFrame, percent: int = 80, size: int = 5)
     repeated; rows sharing a doc_id are linked only as their texts are, and a
     NULL doc_id never names a component unless all of it is NULL.
     """
-    docs = docs.select("doc_id", "text")
-    named = stored(shingle_sets(docs, size), "sets")
-    linked = similar_nodes(docs, named.where("node IS NOT NULL"), percent, size)
-    whole = F.coalesce("component", "node")
-    placed = named.drop("key", "outline").join(linked, "node", "left").withColumn("component", whole)
+    placed = _placed(docs, percent, size)
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return placed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
+    """``docs`` with exactly one row of each group of near-duplicates, that with the smallest
+    doc_id; a row without doc_id stays only where no other has one. Texts without words all stay.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))
+    kept = _placed(docs, percent, size).where("component IS NOT NULL").groupBy("component").agg(first.alias("first"))
+    has_words = F.coalesce(F.col("text").cast("string").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    rows = docs.where(has_words).select(row_key().alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    # Repeated rows share a key. They are merged before the join, so that many of them do not meet in one task.
+    single = rows.groupBy("key").agg(F.first("row").alias("row"))
+    chosen = single.join(kept.select(F.col("first.key").alias("key")), "key", "left_semi").select("row.*")
+    return chosen.unionByName(docs.where(~has_words))

@@ -73,6 +73,18 @@ def test_copies_without_id_keep_the_links_of_their_text(spark):
     assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 3), (0, 3), (3, 3), (4, 3), (9, 9)]
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 100) for _ in range(4))
+    near = a.rsplit(" ", 1)[0] + " changed"
+    rows = [(1, a), (1, a), (1, a), (2, near), (None, a), (2, b), (None, c), (None, c), (5, d), (6, None), (6, None), (None, " ")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1, "r", "c") for i, t in rows], SCHEMA).repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, a), (2, b), (None, c), (5, d), (6, None), (6, None), (None, " ")]
+    assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, want))
+
+
 def test_repeated_passages_are_cut_once(docs, texts):
     got = {r.doc_id: r for r in line_dedup.remove_repeated_lines(docs).collect()}
     assert [got[i].removed_lines for i in range(20, 24)] == [[], [1], [1], [1]]
