@@ -1,10 +1,12 @@
 """Find licence notices in documents and name their families.
 
-Every paragraph is classified by a sparse logistic regression over its words and
-word pairs, trained on notice templates and on paragraphs of the corpus as the
-unknown class. The probability that counts as a find is calibrated on corpus
-paragraphs kept aside, and each find is confirmed by comparing it with the
-templates of its family. Everything runs as DataFrame operations.
+Every paragraph is cut into overlapping windows of a few words, so that a notice
+weighs the same in a long paragraph as in a short one. Each window is classified
+by a sparse logistic regression over its words and word pairs, trained on notice
+templates and on windows of the corpus as the unknown class. The probability that
+counts as a find is calibrated on corpus windows kept aside, and each find is
+confirmed by comparing it with the templates of its family. Everything runs as
+DataFrame operations.
 """
 
 from __future__ import annotations
@@ -56,8 +58,10 @@ NOTICES = {
     ),
 }
 FAMILIES = ("unknown", *NOTICES)
-BACKGROUND_ROWS = 4_000  # corpus paragraphs for training and calibration
-FALSE_FINDS = 0.0005  # share of ordinary paragraphs that may pass the calibrated probability
+WINDOW = 16  # most words that are classified together
+STEP = 8  # words from one window of a paragraph to the next
+BACKGROUND_ROWS = 4_000  # corpus windows for training and calibration
+FALSE_FINDS = 0.0005  # share of ordinary windows that may pass the calibrated probability
 CONFIRMED_FROM = 0.5  # share of word triples in common with a template
 
 
@@ -78,6 +82,14 @@ def triples(tokens: Column) -> Column:
     return F.filter(joined, lambda t: t.isNotNull())
 
 
+def windows(tokens: Column) -> Column:
+    """Overlapping runs of at most WINDOW words that cover all of ``tokens``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(tokens) - WINDOW + STEP, F.lit(1)), F.lit(STEP))
+    return F.when(F.size(tokens) <= WINDOW, F.array(tokens)).otherwise(
+        F.transform(starts, lambda start: F.slice(tokens, start, WINDOW))
+    )
+
+
 def vectors(paragraphs: DataFrame) -> DataFrame:
     """Add ``features``, the normalized word and pair indicators of ``tokens``."""
     terms = paragraphs.withColumn("terms", F.concat("tokens", pairs(F.col("tokens"))))
@@ -92,28 +104,36 @@ def templates(spark: SparkSession) -> DataFrame:
     return table.select("family", "label", words(F.col("notice")).alias("tokens"))
 
 
-def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """(doc_id, paragraph, tokens) of every line with words; lines count from 0."""
+def windows_of(docs: DataFrame) -> DataFrame:
+    """(doc_id, paragraph, line, tokens) of every window of every line with words; lines
+    count from 0 in ``paragraph``, and ``line`` tells those of repeated rows apart."""
     # Words are split inside the generator, so that later expressions read them ready-made.
     lines = F.transform(F.split(F.col("text").cast("string"), "\n", -1), words)
-    return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "tokens")).where(F.size("tokens") > 0)
+    split = docs.select("doc_id", F.posexplode(lines).alias("paragraph", "words")).where(F.size("words") > 0)
+    split = split.withColumn("line", F.monotonically_increasing_id())
+    return split.select("doc_id", "paragraph", "line", F.explode(windows(F.col("words"))).alias("tokens"))
 
 
 def train(docs: DataFrame):
-    """(model, probability from which a paragraph is a find)."""
+    """(model, probability from which a window is a find)."""
     spark = docs.sparkSession
     notices = templates(spark)
     chosen = docs.select("doc_id", "text").where("text IS NOT NULL").orderBy(F.xxhash64("text")).limit(BACKGROUND_ROWS // 4)
-    # Paragraphs with a triple of words from a notice may be notices themselves.
+    # Windows with a triple of words from a notice may be notices themselves.
     known = notices.select(F.explode(triples(F.col("tokens"))).alias("run")).distinct().collect()  # of the templates only
     known = F.array(*[F.lit(r.run) for r in known])
-    plain = paragraphs_of(chosen).where(~F.arrays_overlap(triples(F.col("tokens")), known)).select("tokens")
+    plain = windows_of(chosen).where(~F.arrays_overlap(triples(F.col("tokens")), known)).select("tokens")
     plain = cut_lineage(plain.orderBy(F.xxhash64("tokens")).limit(BACKGROUND_ROWS))
     aside = F.pmod(F.xxhash64("tokens"), F.lit(3)) == 0
-    # Notices also stand inside other text: pair each with the first words of some paragraphs.
-    some = [r.around for r in plain.where(~aside).limit(40).select(F.slice("tokens", 1, 8).alias("around")).collect()]
-    around = F.explode(F.array(*[F.array(*map(F.lit, a)) for a in some])) if some else F.array().cast("array<string>")
-    inside = notices.select("label", "tokens", around.alias("around")).select("label", F.concat("tokens", "around").alias("tokens"))
+    # Notices also stand inside other text: put each at changing places into some windows.
+    some = [r.tokens for r in plain.where(~aside).select("tokens").limit(40).collect()] or [[]]
+    around = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("turn"), F.array(*map(F.lit, a)).cast("array<string>").alias("words")) for i, a in enumerate(some)
+    ]))
+    before = F.col("around.turn") % (WINDOW + 1 - F.least(F.size("tokens"), F.lit(WINDOW)))
+    placed = F.concat(F.slice("around.words", F.lit(1), before), "tokens", F.slice("around.words", before + 1, F.lit(WINDOW)))
+    notices = notices.select("label", F.explode(windows(F.col("tokens"))).alias("tokens"))
+    inside = notices.select("label", "tokens", around.alias("around")).select("label", F.slice(placed, 1, WINDOW).alias("tokens"))
     rows = (
         plain.where(~aside).select(F.lit(0.0).alias("label"), "tokens")
         .unionByName(inside).unionByName(notices.select("label", "tokens"))
@@ -138,20 +158,21 @@ def licence_notices(docs: DataFrame) -> DataFrame:
     """Licence notices of all documents (doc_id, text), one row each.
 
     Returns doc_id, paragraph (line number from 0), family, probability,
-    template_match (share of the shorter text's word triples that paragraph and
-    nearest template have in common) and confirmed. Documents without a notice,
-    NULL and empty texts have no row; repeated rows have repeated finds.
+    template_match (share of the shorter text's word triples that window and
+    nearest template have in common) and confirmed. A long paragraph has one row for
+    each family found in it, with the figures of its best window. Documents without a
+    notice, NULL and empty texts have no row; repeated rows have repeated finds.
     """
     model, least = train(docs)
-    found = classify(paragraphs_of(docs), model).where(1 - F.col("chances")[0] > least)
+    found = classify(windows_of(docs), model).where(1 - F.col("chances")[0] > least)
     best = F.array_max(F.slice("chances", 2, len(NOTICES)))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.array_position("chances", best).cast("int"))
-    found = found.select("doc_id", "paragraph", family.alias("family"), best.alias("probability"), triples(F.col("tokens")).alias("runs"))
+    found = found.select("doc_id", "paragraph", "line", family.alias("family"), best.alias("probability"), triples(F.col("tokens")).alias("runs"))
     known = templates(docs.sparkSession).groupBy("family").agg(F.collect_list(triples(F.col("tokens"))).alias("known"))
     shared = F.transform("known", lambda t: F.size(F.array_intersect("runs", t)) / F.greatest(F.least(F.size("runs"), F.size(t)), F.lit(1)))
-    return (
-        found.join(F.broadcast(known), "family")  # one row per family
-        .withColumn("template_match", F.array_max(shared))
-        .select("doc_id", "paragraph", "family", "probability", "template_match",
-                (F.col("template_match") >= CONFIRMED_FROM).alias("confirmed"))
+    matched = found.join(F.broadcast(known), "family").withColumn("template_match", F.array_max(shared))  # one row per family
+    confirmed = (F.col("template_match") >= CONFIRMED_FROM).alias("confirmed")
+    best = F.max(F.struct(confirmed, "probability", "template_match")).alias("best")
+    return matched.groupBy("doc_id", "paragraph", "line", "family").agg(best).select(
+        "doc_id", "paragraph", "family", "best.probability", "best.template_match", "best.confirmed"
     )

@@ -207,6 +207,24 @@ def test_licence_notices_are_found_and_named(spark):
     assert {(r.doc_id, r.paragraph, r.family) for r in got} == {(500, 1, "mit"), (501, 0, "apache")}
 
 
+def test_licence_notices_inside_long_lines_are_found(spark):
+    rng = random.Random(9)
+    rows = [(i, words(rng, 30) + "\n" + words(rng, 120)) for i in range(150)]
+    notices = [(family, text) for family, texts in licenses.NOTICES.items() for text in texts]
+    want = set()
+    for i, (family, text) in enumerate(notices):
+        for k, (before, after) in enumerate(((0, 0), (40, 40), (97, 103), (203, 0))):
+            rows.append((1000 + 10 * i + k, f"first line\n{words(rng, before)} {text} {words(rng, after)}"))
+            want.add((1000 + 10 * i + k, 1, family))
+    both = f"{words(rng, 50)} Released under the MIT License. {words(rng, 50)} All rights reserved. {words(rng, 9)}"
+    rows += [(5000, both), (5000, both)]
+    got = licenses.licence_notices(spark.createDataFrame(rows, "doc_id long, text string")).where("confirmed").collect()
+    found = [(r.doc_id, r.paragraph, r.family) for r in got]
+    assert want - set(found) == set()
+    assert sorted(f for f in found if f[0] == 5000) == [(5000, 0, "mit")] * 2 + [(5000, 0, "reserved")] * 2
+    assert {f[0] for f in found} == {w[0] for w in want} | {5000}
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     assert similarity_join.near_duplicate_components(none).count() == 0
