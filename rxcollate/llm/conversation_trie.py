@@ -14,6 +14,7 @@ however deep the trie is.
 from __future__ import annotations
 
 import hashlib
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -86,10 +87,13 @@ def ids_hashes(ends: DataFrame) -> DataFrame:
 
     def join(batches):
         for batch in batches:
-            for digest, ids in batch.groupby("digest", sort=False)["conv_id"]:
-                for at in range(0, len(ids), PIECE):
-                    piece = ids.iloc[at : at + PIECE]
-                    yield pd.DataFrame({"digest": [digest], "first": piece.iloc[:1], "ids": ",".join(map(str, piece))})
+            out = []
+            digests, ids = batch["digest"].tolist(), batch["conv_id"].tolist()
+            for digest, rows in groupby(range(len(ids)), digests.__getitem__):
+                rows = list(rows)
+                for at in range(rows[0], rows[-1] + 1, PIECE):
+                    out.append((digest, ids[at], ",".join(map(str, ids[at : min(at + PIECE, rows[-1] + 1)]))))
+            yield pd.DataFrame(out, columns=["digest", "first", "ids"])
 
     def hashed(batches):
         digest, hasher = None, None
