@@ -379,7 +379,12 @@ def collate_new_era(
     (missing NDC, unequal lists) yield neither drug nor ingredient rows. A
     product without ingredient data still yields its drug row.
     """
-    rows = product_rows(catalog, lines, tokens, schedule_codes).where(F.col("_reject").isNull())
+    return collate_products(product_rows(catalog, lines, tokens, schedule_codes))
+
+
+def collate_products(rows: DataFrame) -> Collated:
+    """Yearly drug and ingredient rows of parsed product rows (see :func:`product_rows`)."""
+    rows = rows.where(F.col("_reject").isNull())
     fields = [f for f in PRODUCT_FIELDS]
     deduped = (
         rows.groupBy("year", *fields)
@@ -406,6 +411,12 @@ def collate_all(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Col
     return collate_fixed_width(groups).union(collate_new_era(catalog, lines, tokens))
 
 
+def rejected_products(rows: DataFrame) -> DataFrame:
+    """(year, file_id, line_no, reason) of parsed product rows that go to the quarantine."""
+    rejected = rows.where(F.col("_reject").isNotNull())
+    return rejected.select("year", "file_id", "line_no", F.col("_reject").alias("reason")).dropDuplicates(["file_id", "line_no"])
+
+
 def normalized(df: DataFrame, columns: Iterable[str], tokens=NULL_TOKENS) -> DataFrame:
     """Apply the missing-value tokens again to the given output columns."""
     tokens = tuple(tokens)

@@ -49,6 +49,19 @@ def ingredient_directory(yearly_ingredients: DataFrame, tokens=NULL_TOKENS) -> D
     ).distinct()
 
 
+def directory_changes(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """NDCs that ``latest`` adds to an earlier drug directory or lists with other values.
+
+    ``change`` is ``added`` or ``changed``; the values of the earlier directory have the
+    prefix ``old_``. Text is compared exactly, and NULL equals NULL only.
+    """
+    values = DIRECTORY_COLUMNS[1:]
+    old = earlier.select("ndc", F.lit(True).alias("_known"), *[F.col(c).alias(f"old_{c}") for c in values])
+    same = F.struct(*values).eqNullSafe(F.struct(*[F.col(f"old_{c}").alias(c) for c in values]))
+    return latest.join(old, "ndc", "left").where(F.col("_known").isNull() | ~same).select(
+        "ndc", F.when(F.col("_known").isNull(), "added").otherwise("changed").alias("change"), *values, *[f"old_{c}" for c in values])
+
+
 def ndc_listing_years(yearly_drugs: DataFrame) -> DataFrame:
     """First and last capture year of every NDC and the number of years it was listed."""
     return (

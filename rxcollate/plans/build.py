@@ -1,21 +1,22 @@
-"""The whole directory build as a restartable batch job, and the CSV export.
+"""The whole directory build as a restartable batch job that publishes versions, and the CSV export.
 
 Layout of an output folder::
 
-    built_years/                      one row per finished year and run
-    verification/run=R/               checksum status of the files a run read
-    yearly_drugs/run=R/year=Y/        yearly drug rows with their source positions
-    yearly_ingredients/run=R/year=Y/
-    quarantine/run=R/year=Y/          product lines rejected at parsing
-    drug_directory/                   last known row of every NDC
-    ingredient_directory/             every distinct ingredient record
-
-A run writes its years into folders of its own and records them in
-``built_years`` when their era is complete; readers take each year from the run
-that recorded it last. So a stopped run leaves nothing behind that is read, a
-restart redoes only years that are not recorded, and a year that lost its files
-or all of its rows has no rows any more. The same job therefore builds a fresh
-folder and brings an existing one up to date.
+    published/                        one row per finished version; the last is the current one
+    versions/V/verification/          checksum status of every file
+    versions/V/yearly_drugs/year=Y/   yearly drug rows with their source positions
+    versions/V/yearly_ingredients/year=Y/
+    versions/V/quarantine/year=Y/     product lines rejected at parsing
+    versions/V/drug_directory/        last known row of every NDC
+    versions/V/ingredient_directory/  every distinct ingredient record
+    versions/V/changes/               NDCs added or changed since the version before
+    work/                             collated years, kept for the next version
+
+Every version is whole: a plain read of its tables equals a full rebuild. It becomes
+current when its row in ``published`` appears, which one new file does; until then, and
+after a stop, readers keep the version before. A run collates only years that are not up
+to date, and records them in ``work`` as they are finished, so a restart goes on from
+there. The same job therefore builds a fresh folder and brings an existing one up to date.
 """
 
 from __future__ import annotations
@@ -24,13 +25,15 @@ import hashlib
 import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxcollate import rules
 from rxcollate.operators import collate, directory
-from rxcollate.session import read_parquet_or_none
+from rxcollate.session import cut_lineage, read_parquet_or_none
 from rxcollate.sources import catalog as catalog_ops
 from rxcollate.sources import checksums
 
@@ -43,6 +46,10 @@ class BuildPaths:
 
     root: str
 
+    @property
+    def work(self) -> BuildPaths:
+        return BuildPaths(f"{self.root.rstrip('/')}/work")
+
     def __getattr__(self, name: str) -> str:
         if name.startswith("_"):
             raise AttributeError(name)
@@ -105,7 +112,7 @@ def year_signatures(files: DataFrame) -> DataFrame:
 def current_years(spark: SparkSession, paths: BuildPaths) -> DataFrame:
     """(year, run, signature) of every year as recorded last; a NULL signature marks a
     year without files. Empty for a fresh folder."""
-    recorded = read_parquet_or_none(spark, paths.built_years)
+    recorded = read_parquet_or_none(spark, paths.work.built_years)
     if recorded is None:
         recorded = spark.createDataFrame([], BUILT_YEARS_SCHEMA)
     return recorded.groupBy("year").agg(F.max_by(F.struct("run", "signature"), "run").alias("_last")).select("year", "_last.*")
@@ -125,35 +132,65 @@ def year_status(known: DataFrame, files: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ building
 
+POSITIONS = "manifest_pos long, line_no long, sched_manifest_pos long, sched_line_no long"
+YEARLY_TABLES = {
+    "yearly_drugs": f"year int, ndc string, name string, proprietary_name string, schedule string, {POSITIONS}",
+    "yearly_ingredients": "year int, ndc string, ingredient string, amount string, unit string",
+    "quarantine": "year int, file_id long, line_no long, reason string",
+    "verification": "year int, file_id long, kind string, capture_ts string, expected_md5 string, actual_md5 string, manifest_pos long, status string",
+}
+_made: set[str] = set()  # runs of this process; only their folders are ever removed
+
 
-def _write_run(df: DataFrame, path: str, run: str) -> None:
-    df.write.mode("append").partitionBy("year").parquet(f"{path}/run={run}")
+def new_run() -> str:
+    """A name that sorts after those of earlier runs."""
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _made.add(run)
+    return run
+
+
+def parsed_tables(catalog: DataFrame, lines: DataFrame, years: list[int]) -> dict[str, DataFrame]:
+    """The yearly rows of ``years``, which belong to one era. Its lines are parsed once, and
+    all tables come from the stored result."""
+    catalog = catalog.where(F.col("year").isin(*years))
+    if min(years) >= next(first for era, first, _ in rules.ERA_BOUNDS if era == "new"):
+        products = cut_lineage(collate.product_rows(catalog, lines))
+        collated, rejected = collate.collate_products(products), collate.rejected_products(products)
+    else:
+        rows = cut_lineage(collate.shared_rows(catalog, lines, collate.OLD_LAYOUTS + collate.MID_LAYOUTS))
+        collated, rejected = collate.collate_fixed_width(rows), None
+    found = {"yearly_drugs": collated.drugs, "yearly_ingredients": collated.ingredients}
+    return found if rejected is None else {**found, "quarantine": rejected}
 
 
 def write_years(
     spark: SparkSession, catalog: DataFrame, lines: DataFrame, paths: BuildPaths, run: str, years: dict[int, str | None]
 ) -> None:
     """Collate the given years, era by era, and record each era's years when written."""
-    eras = [[y for y in years if first <= y <= last] for _, first, last in rules.ERA_BOUNDS]
-    for own in [e for e in eras if e] or [[]]:
-        cat = catalog.where(F.col("year").isin(*own))
-        collated = collate.collate_all(cat, lines)
-        _write_run(collated.drugs, paths.yearly_drugs, run)
-        _write_run(collated.ingredients, paths.yearly_ingredients, run)
-        rejected = collate.product_rows(cat, lines).where(F.col("_reject").isNotNull()).select(
-            "year", "file_id", "line_no", F.col("_reject").alias("reason")
-        )
-        _write_run(rejected.dropDuplicates(["file_id", "line_no"]), paths.quarantine, run)
+    for _, first, last in rules.ERA_BOUNDS:
+        own = [y for y in years if first <= y <= last]
+        if not own:
+            continue
+        for name, rows in parsed_tables(catalog, lines, own).items():
+            rows.write.partitionBy("year").parquet(f"{getattr(paths.work, name)}/run={run}/era={first}")
         done = spark.createDataFrame([(run, y, years[y]) for y in own], BUILT_YEARS_SCHEMA)
-        done.coalesce(1).write.mode("append").parquet(paths.built_years)
+        done.coalesce(1).write.mode("append").parquet(paths.work.built_years)
+
 
+def read_yearly(spark: SparkSession, paths: BuildPaths, name: str) -> DataFrame:
+    """A yearly table with the rows of each year as recorded last."""
+    schema, base = YEARLY_TABLES[name], getattr(paths.work, name)
+    live = current_years(spark, paths).where("signature IS NOT NULL").select("run", "year").collect()  # a row per capture year
+    if not live or not path_exists(spark, base):
+        return spark.createDataFrame([], schema)
+    # By schema, because a run may have written no rows at all; the condition selects folders.
+    is_live = reduce(or_, [(F.col("run") == r.run) & (F.col("year") == r.year) for r in live])
+    return spark.read.schema(f"{schema}, run string, era int").parquet(base).where(is_live).drop("run", "era")
 
-def read_yearly(spark: SparkSession, paths: BuildPaths, name: str, like: DataFrame) -> DataFrame:
-    """A yearly table as last recorded, with the columns of ``like``."""
-    # Read by schema, because a table may hold no rows at all.
-    table = spark.read.schema(like.schema.add("run", "string")).parquet(getattr(paths, name))
-    live = current_years(spark, paths).where("signature IS NOT NULL").select("run", "year")
-    return table.join(live, ["run", "year"], "left_semi").select(*like.columns)
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
 
 
 def build_directory(
@@ -164,12 +201,14 @@ def build_directory(
     strict: bool = False,
     skip_copies: bool = True,
 ) -> DataFrame:
-    """Verify, collate every year that is not up to date, combine and write; return the
-    drug directory.
+    """Verify and collate every year that is not up to date, publish a new version when
+    there was one, and return the current drug directory.
 
     Years outside the eras and kinds an era does not know raise. With
     ``strict``, any file that is missing or fails its checksum stops the run
     before anything is collated. Only files of years that are not up to date are read.
+    A superseded version is removed if this process wrote it; older ones are left to
+    whoever keeps the folder (see :func:`superseded_versions`).
     """
     paths = BuildPaths(out_dir)
     # Fail fast on unknown years or kinds, before any heavy work.
@@ -177,23 +216,90 @@ def build_directory(
 
     status = year_status(current_years(spark, paths), files).where("stale").collect()  # a row per capture year
     stale = {r.year: r.signature for r in status}
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    changed = files.where(catalog_ops.capture_year("capture_ts").isin(*stale))
-    own_lines = lines.join(changed.select("file_id"), "file_id", "left_semi")
-    checksums.checksum_verify(changed, own_lines).write.parquet(f"{paths.verification}/run={run}")
-    verification = spark.read.parquet(f"{paths.verification}/run={run}")
-    if strict:
-        checksums.require_all_ok(verification)
-
-    catalog = catalog_ops.snapshot_catalog(verified_files(changed, verification, skip_copies))
-    if stale or read_parquet_or_none(spark, paths.built_years) is None:
+    before, run = current_version(spark, out_dir), new_run()
+    if stale:
+        changed = files.where(catalog_ops.capture_year("capture_ts").isin(*stale))
+        own_lines = lines.join(changed.select("file_id"), "file_id", "left_semi")
+        checked = checksums.checksum_verify(changed, own_lines).withColumn("year", catalog_ops.capture_year("capture_ts"))
+        checked.write.partitionBy("year").parquet(f"{paths.work.verification}/run={run}/era=0")
+        verification = spark.read.schema(YEARLY_TABLES["verification"]).parquet(f"{paths.work.verification}/run={run}/era=0")
+        if strict:
+            checksums.require_all_ok(verification)
+        catalog = cut_lineage(catalog_ops.snapshot_catalog(verified_files(changed, verification, skip_copies)))
         write_years(spark, catalog, own_lines, paths, run, stale)
-    like = collate.collate_all(catalog, own_lines)
-    drugs = read_yearly(spark, paths, "yearly_drugs", like.drugs)
-    ingredients = read_yearly(spark, paths, "yearly_ingredients", like.ingredients)
-    directory.drug_directory(drugs).write.mode("overwrite").parquet(paths.drug_directory)
-    directory.ingredient_directory(ingredients).write.mode("overwrite").parquet(paths.ingredient_directory)
-    return spark.read.parquet(paths.drug_directory)
+    if before is None or not up_to_date(spark, paths, before):
+        publish(spark, paths, run, before)
+    return spark.read.parquet(published(spark, out_dir).drug_directory)
+
+
+# ---------------------------------------------------------------- versions
+
+
+def current_version(spark: SparkSession, out_dir: str) -> str | None:
+    """The version that readers should use, or None before the first is complete."""
+    log = read_parquet_or_none(spark, BuildPaths(out_dir).published)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def published(spark: SparkSession, out_dir: str) -> BuildPaths:
+    """Paths of the current version's tables, for plain reads."""
+    version = current_version(spark, out_dir)
+    if version is None:
+        raise FileNotFoundError(f"no version has been published in {out_dir}")
+    return BuildPaths(f"{out_dir.rstrip('/')}/versions/{version}")
+
+
+def superseded_versions(spark: SparkSession, out_dir: str) -> list[str]:
+    """Folders of earlier or unfinished versions, for whoever cleans them up."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(BuildPaths(out_dir).versions)
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    current = current_version(spark, out_dir)
+    return sorted(str(f.getPath()) for f in found if f.getPath().getName() != current)
+
+
+def up_to_date(spark: SparkSession, paths: BuildPaths, version: str) -> bool:
+    """Whether no year has been recorded after ``version`` was begun."""
+    return current_years(spark, paths).where(F.col("run") > version).isEmpty()
+
+
+def publish(spark: SparkSession, paths: BuildPaths, version: str, before: str | None) -> None:
+    """Write all tables of a new version from the collated years, then make it current."""
+    own = BuildPaths(f"{paths.versions}/{version}")
+    for name in YEARLY_TABLES:
+        write_table(read_yearly(spark, paths, name), getattr(own, name), "year")
+    drugs, ingredients = (spark.read.schema(YEARLY_TABLES[t]).parquet(getattr(own, t)) for t in ("yearly_drugs", "yearly_ingredients"))
+    write_table(directory.drug_directory(drugs), own.drug_directory)
+    write_table(directory.ingredient_directory(ingredients), own.ingredient_directory)
+    latest = spark.read.parquet(own.drug_directory)
+    earlier = spark.read.parquet(f"{paths.versions}/{before}/drug_directory") if before else latest.limit(0)
+    write_table(directory.directory_changes(earlier, latest), own.changes)
+    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("append").parquet(paths.published)
+    if before in _made:
+        _remove(spark, f"{paths.versions}/{before}")
+    _remove_replaced_years(spark, paths)
+
+
+def write_table(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write a new table; one without rows still has its schema."""
+    empty = df.isEmpty() if partitions else False
+    (df.write if empty else df.write.partitionBy(*partitions)).parquet(path)
+
+
+def _remove_replaced_years(spark: SparkSession, paths: BuildPaths) -> None:
+    """Remove collated years of this process that a later run has replaced."""
+    live = {(r.run, r.year) for r in current_years(spark, paths).collect()}  # a row per capture year
+    recorded = read_parquet_or_none(spark, paths.work.built_years)
+    for row in recorded.where(F.col("run").isin(*_made)).collect() if recorded is not None else []:
+        if (row.run, row.year) not in live:
+            era = next(first for _, first, last in rules.ERA_BOUNDS if row.year <= last)
+            for name in YEARLY_TABLES:
+                part = 0 if name == "verification" else era
+                _remove(spark, f"{getattr(paths.work, name)}/run={row.run}/era={part}/year={row.year}")
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 # ---------------------------------------------------------------- CSV export

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxcollate.plans.build import BuildPaths, build_directory, current_years, year_status
+from rxcollate.plans.build import BuildPaths, build_directory, current_years, published, year_status
 from rxcollate.session import cut_lineage
 
 
@@ -29,3 +29,10 @@ def refresh_from_cutoff(
     previous = files.where(F.col("landed_at") <= F.to_timestamp_ntz(F.lit(cutoff)))
     build_directory(spark, previous, lines, out_dir)
     return refresh(spark, files, lines, out_dir)
+
+
+def publish_update(spark: SparkSession, files: DataFrame, lines: DataFrame, out_dir: str, cutoff: str) -> DataFrame:
+    """Publish the files landed by ``cutoff``, then a version with all files; returns the
+    NDCs that the new version adds or changes."""
+    refresh_from_cutoff(spark, files, lines, out_dir, cutoff)
+    return spark.read.parquet(published(spark, out_dir).changes)

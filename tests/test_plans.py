@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rxcollate import rules
-from rxcollate.plans.build import BuildPaths, build_directory, current_years, year_status
+from rxcollate.plans import build
+from rxcollate.plans.build import BuildPaths, build_directory, current_version, current_years, published, superseded_versions, year_status
 from rxcollate.plans.refresh import refresh, refresh_from_cutoff
 from rxcollate.rules import FIXED_WIDTH_LAYOUTS
 from rxcollate.session import read_table
@@ -35,12 +36,12 @@ def test_build_equals_lazy_jobs_and_restarts(spark, small_dir, tmp_out):
     built = rows(build_directory(spark, files, lines, out))
     exp_drugs, exp_ings = verified_directory(spark, small_dir)
     assert built == rows(exp_drugs)
-    paths = BuildPaths(out)
-    assert rows(spark.read.parquet(paths.ingredient_directory)) == rows(exp_ings)
-    # A restart with every year recorded collates nothing again.
-    recorded = rows(spark.read.parquet(paths.built_years))
+    assert rows(spark.read.parquet(published(spark, out).ingredient_directory)) == rows(exp_ings)
+    # A restart with every year recorded collates nothing again and publishes nothing new.
+    recorded, version = rows(spark.read.parquet(BuildPaths(out).work.built_years)), current_version(spark, out)
     again = rows(build_directory(spark, files, lines, out))
-    assert again == built and rows(spark.read.parquet(paths.built_years)) == recorded
+    assert again == built and rows(spark.read.parquet(BuildPaths(out).work.built_years)) == recorded
+    assert current_version(spark, out) == version
 
 
 def test_refresh_equals_full_rebuild(spark, small_dir, tmp_out):
@@ -51,11 +52,16 @@ def test_refresh_equals_full_rebuild(spark, small_dir, tmp_out):
     stale = {r.year for r in status.where("stale").collect()}
     assert stale and len(stale) < 19
     full = os.path.join(tmp_out, "full")
-    expected = rows(build_directory(spark, files, lines, full))
-    paths = BuildPaths(out)
-    assert rows(spark.read.parquet(paths.drug_directory)) == expected
-    assert rows(spark.read.parquet(paths.ingredient_directory)) == rows(
-        spark.read.parquet(BuildPaths(full).ingredient_directory))
+    build_directory(spark, files, lines, full)
+    assert published_tables(spark, out) == published_tables(spark, full)
+    assert superseded_versions(spark, out) == []  # the first version was written by this process too
+
+
+def published_tables(spark, out):
+    """Every table of the current version, by plain reads."""
+    paths = published(spark, out)
+    tables = ("yearly_drugs", "yearly_ingredients", "quarantine", "verification", "drug_directory", "ingredient_directory")
+    return {t: rows(spark.read.parquet(getattr(paths, t)).select(*sorted(spark.read.parquet(getattr(paths, t)).columns))) for t in tables}
 
 
 def small_store(spark, kept=lambda f: True):
@@ -89,7 +95,8 @@ def test_refresh_drops_years_without_files_or_rows(spark, tmp_out):
         "md5", F.when(F.col("file_id") == 2, "0" * 32).otherwise(F.col("md5")))
     status = {r.year: (r.stale, r.files) for r in refresh(spark, changed, lines, tmp_out).collect()}
     assert status == {2001: (False, 1), 2003: (True, 0), 2007: (True, 1)}
-    assert names(spark.read.parquet(BuildPaths(tmp_out).drug_directory)) == ["DRUG 11"]
+    assert names(spark.read.parquet(published(spark, tmp_out).drug_directory)) == ["DRUG 11"]
+    assert [r.year for r in spark.read.parquet(published(spark, tmp_out).yearly_drugs).collect()] == [2001]
     # Building again on the same folder changes nothing; nor do the old years come back.
     assert names(build_directory(spark, changed, lines, tmp_out)) == ["DRUG 11"]
 
@@ -104,19 +111,59 @@ def test_changed_parsing_rules_make_an_era_stale(spark, tmp_out, monkeypatch):
 
 def test_stopped_build_redoes_only_unfinished_years(spark, tmp_out, monkeypatch):
     files, lines = small_store(spark)
-    whole = collate.collate_all
+    whole = collate.shared_rows
 
     def stops(catalog, lines, *rest):
         if 2007 in {r.year for r in catalog.select("year").collect()}:
             raise RuntimeError("stopped")
         return whole(catalog, lines, *rest)
 
-    monkeypatch.setattr(collate, "collate_all", stops)
+    monkeypatch.setattr(collate, "shared_rows", stops)
     with pytest.raises(RuntimeError, match="stopped"):
         build_directory(spark, files, lines, tmp_out)
-    monkeypatch.setattr(collate, "collate_all", whole)
+    monkeypatch.setattr(collate, "shared_rows", whole)
+    assert current_version(spark, tmp_out) is None
     first = {r.year: r.run for r in current_years(spark, BuildPaths(tmp_out)).collect()}
     assert set(first) == {2001, 2003}
     assert names(build_directory(spark, files, lines, tmp_out)) == ["DRUG 11", "DRUG 22", "DRUG 33"]
     second = {r.year: r.run for r in current_years(spark, BuildPaths(tmp_out)).collect()}
     assert {y: second[y] for y in first} == first and 2007 in second
+
+
+def test_stop_while_publishing_leaves_the_version_before(spark, tmp_out, monkeypatch):
+    files, lines = small_store(spark)
+    build_directory(spark, files.where("file_id < 2"), lines, tmp_out)
+    version = current_version(spark, tmp_out)
+
+    def stops(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(directory, "ingredient_directory", stops)
+    with pytest.raises(RuntimeError, match="stopped"):
+        build_directory(spark, files, lines, tmp_out)
+    assert current_version(spark, tmp_out) == version
+    assert names(spark.read.parquet(published(spark, tmp_out).drug_directory)) == ["DRUG 11", "DRUG 22"]
+    monkeypatch.undo()
+    # All years are collated already; the next run only publishes them.
+    assert names(build_directory(spark, files, lines, tmp_out)) == ["DRUG 11", "DRUG 22", "DRUG 33"]
+    changes = spark.read.parquet(published(spark, tmp_out).changes)
+    assert [(r.change, r.name, r.old_name) for r in changes.collect()] == [("added", "DRUG 33", None)]
+    assert len(superseded_versions(spark, tmp_out)) == 1  # what the stopped run had begun
+
+
+def test_versions_of_other_processes_stay(spark, tmp_out, monkeypatch):
+    files, lines = small_store(spark)
+    build_directory(spark, files.where("file_id < 2"), lines, tmp_out)
+    before = published(spark, tmp_out)
+    monkeypatch.setattr(build, "_made", set())
+    build_directory(spark, files, lines, tmp_out)
+    assert len(superseded_versions(spark, tmp_out)) == 1
+    assert names(spark.read.parquet(before.drug_directory)) == ["DRUG 11", "DRUG 22"]
+
+
+def test_changes_list_added_and_changed_drugs(spark):
+    schema = "ndc string, name string, proprietary_name string, schedule string"
+    old = spark.createDataFrame([("1", "A", None, "2"), ("2", "B", None, None), ("3", "C", "X", None)], schema)
+    new = spark.createDataFrame([("1", "A", None, "2"), ("2", "B", None, "3"), ("3", "C", None, None), ("4", None, None, None)], schema)
+    got = {r.ndc: (r.change, r.schedule, r.old_schedule, r.old_proprietary_name) for r in directory.directory_changes(old, new).collect()}
+    assert got == {"2": ("changed", "3", None, None), "3": ("changed", None, None, "X"), "4": ("added", None, None, None)}
