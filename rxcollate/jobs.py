@@ -540,3 +540,40 @@ def incremental_year_refresh(
 
     s = Store(spark, tables_dir)
     return refresh_from_cutoff(spark, s.files, s.lines, new_work_dir(spark, "refresh"), cutoff)
+
+
+def publish_directory_update(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
+    """Publish the directory of the files landed by ``cutoff``, then one of all files; the
+    NDCs that the second version adds or changes."""
+    from rxcollate.plans.refresh import publish_update
+    from rxcollate.session import new_work_dir
+
+    s = Store(spark, tables_dir)
+    return publish_update(spark, s.files, s.lines, new_work_dir(spark, "publish"), cutoff)
+
+
+def archives_to_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the snapshot files of all fetched archives and build the directories from them."""
+    from rxcollate.session import new_work_dir
+    from rxcollate.sources.landing import land_archives
+
+    store = new_work_dir(spark, "archives")
+    land_archives(read_table(spark, tables_dir, "capture_archives"), store)
+    return build_directory(spark, store)
+
+
+def input_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write one table of all archives, calendars, files and lines that could not be used."""
+    from rxcollate.operators.rejects import input_rejects as rejects
+    from rxcollate.session import new_work_dir
+
+    s, path = Store(spark, tables_dir), new_work_dir(spark, "rejects")
+    rejects(s.table("capture_archives"), s.table("capture_calendars"), s.files, s.lines).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def inferred_drug_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usual therapeutic class of drugs with the same ingredients, where none was published."""
+    s = Store(spark, tables_dir)
+    return classify.inferred_drug_classes(
+        reports.drug_classes_by_ndc(s.catalog, s.lines), directory.ingredient_sets_per_ndc(s.ingredient_directory), s.drug_directory)

@@ -7,8 +7,8 @@
   by full name get one indicator column per category.
 
 Rule tables are parameters compiled into literal maps (no join for the
-thresholds and units); the category list is a small table joined by broadcast
-behind a size check, never a cross product.
+thresholds and units); the category list is a small table whose join the planner
+chooses by size.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rxcollate.functions.codes import nine_digit
 from rxcollate.functions.text import as_double, first_word, strip_ws
-from rxcollate.functions.units import amount_to_mg, lookup, mg_factor
+from rxcollate.functions.units import amount_to_mg, lookup
 from rxcollate.rules import (
     MG_FACTORS,
     OPIOID_THRESHOLDS_MG,
@@ -135,10 +135,8 @@ def psychiatric_kept_rows(ingredients: DataFrame) -> DataFrame:
 def category_matches(categories: DataFrame, ingredients: DataFrame) -> DataFrame:
     """One row per (category entry, matching ingredient record), plus unmatched entries.
 
-    Matching is on the exact full ingredient name. The category list is joined
-    by broadcast when small (its size is checked), so the ingredient records
-    are never shuffled for the match; entries matching nothing are found with
-    an anti join on the matched names and get a NULL ``ndc``.
+    Matching is on the exact full ingredient name. Entries matching nothing are found
+    with an anti join on the matched names and get a NULL ``ndc``.
     """
     cats = categories.select("category", "ingredient")
     kept = psychiatric_kept_rows(ingredients).select("ndc", "ingredient")
@@ -196,6 +194,39 @@ def category_drug_matches(matches: DataFrame, directory: DataFrame) -> DataFrame
     )
 
 
-def mg_factor_missing(unit_col: str = "unit", factors: Mapping[str, float] = MG_FACTORS):
-    """True when the (stripped) unit has no mg factor."""
-    return mg_factor(strip_ws(unit_col), factors).isNull()
+# ------------------------------------------------------------- other classes
+
+
+def threshold_classes(rules: DataFrame, row_codes: DataFrame) -> DataFrame:
+    """(ndc, class, code) for any classes that a table (class, ingredient, min_mg) defines.
+
+    ``row_codes`` come from :func:`ingredient_opioid_codes`. In each class, a record is
+    coded 1 when its first word has a rule and its dose reaches the minimum, -1 when it
+    doesn't, and 0 without a rule. An NDC takes the maximum of its records; codes of 0 are
+    left out. Of several rules for a word in a class, the lowest minimum counts.
+    """
+    rules = rules.groupBy("class", F.col("ingredient").alias("firstword")).agg(F.min("min_mg").alias("min_mg"))
+    code = F.when(F.col("mg") >= F.col("min_mg"), 1).otherwise(-1)
+    matched = row_codes.join(rules, "firstword").groupBy("ndc", "class").agg(F.max(code).alias("code"), F.count(F.lit(1)).alias("_matched"))
+    # Below every minimum counts only if no other record of the NDC is without a rule.
+    records = row_codes.groupBy("ndc").agg(F.count(F.lit(1)).alias("_records"))
+    return matched.join(records, "ndc").where("code = 1 OR _matched = _records").select("ndc", "class", F.col("code").cast("int").alias("code"))
+
+
+def inferred_drug_classes(classes: DataFrame, ingredient_sets: DataFrame, directory: DataFrame) -> DataFrame:
+    """The usual class of drugs with the same ingredients, for NDCs without a class of their own.
+
+    ``classes`` are (ndc, drug_class), ``ingredient_sets`` (ndc, ingredients). ``peers`` is
+    the number of classified NDCs with the same ingredients, ``support`` how many of them
+    have the class; ties go to the first class in binary order. Without peers the class is
+    NULL and both counts are 0.
+    """
+    known = classes.where("ndc IS NOT NULL AND drug_class IS NOT NULL").select("ndc", "drug_class").distinct()
+    placed = known.join(ingredient_sets.select("ndc", "ingredients"), "ndc")
+    peers = placed.groupBy("ingredients").agg(F.count_distinct("ndc").alias("peers"))
+    support = placed.groupBy("ingredients", "drug_class").agg(F.count(F.lit(1)).alias("support"))
+    usual = support.groupBy("ingredients").agg(F.min(F.struct((-F.col("support")).alias("n"), "drug_class")).alias("best")).join(peers, "ingredients")
+    unknown = directory.select("ndc").join(known, "ndc", "left_anti").join(ingredient_sets.select("ndc", "ingredients"), "ndc", "left")
+    return unknown.join(usual, "ingredients", "left").select(
+        "ndc", F.col("best.drug_class").alias("drug_class"), F.coalesce("peers", F.lit(0)).cast("long").alias("peers"),
+        F.coalesce(-F.col("best.n"), F.lit(0)).cast("long").alias("support"))
