@@ -1,24 +1,25 @@
-"""Delete runs of lines that an earlier document already has.
-
-Winnowing over line hashes: every shortest run of lines that holds ``min_words``
-words is a window, named by its content and placed at its smallest line hash.
-Any longer run that two documents share contains such a window, so none is
-missed. The first position of each window is found by an aggregation; later
-positions are joined to it, matches are extended in both directions along the
-line hashes of the two documents, and the later run is deleted.
+"""Delete runs of lines that an earlier place already has.
+
+Winnowing over line hashes: a window is a shortest run of lines with ``min_words`` words,
+from its first line on or up to its last. The smallest line hash of each window is a
+fingerprint. Equal windows have equal fingerprints, so only places whose fingerprint
+occurs elsewhere too can be repeats. There the match is extended both ways to the windows
+around the fingerprint, which are then compared whole. Every line of a repeated run
+lies in such a window, so all places but the first lose exactly the repeated lines.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcollate.llm.words import NOT_SPACE, mix, span_hashes, spans, text_blocks
 from rxcollate.session import cut_lineage
 
 MIN_WORDS = 50
+SALTS = 32
 EXACT_BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -61,113 +62,106 @@ def line_hashes(docs: DataFrame) -> DataFrame:
     )
 
 
-def windows(lined: DataFrame, min_words: int) -> DataFrame:
-    """(window, doc_id, key, first, last, lowest): all windows of at least ``min_words`` words."""
+def window_minima(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first, last, lowest) of all windows of a document; ``lowest`` is the place of the smallest hash."""
+    total = np.concatenate(([0], np.cumsum(words, dtype=np.int64)))
+    each = np.arange(len(lines))
+    end = np.searchsorted(total, total[:-1] + min_words) - 1  # from each line on
+    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1  # up to each line
+    ahead, back = end < len(lines), start >= 0
+    runs = np.concatenate((each[ahead] << 32 | end[ahead], start[back] << 32 | each[back]))
+    runs = np.unique(runs)
+    first, last = runs >> 32, runs & 0xFFFFFFFF
+    if not len(runs):
+        return first, last, first
+    # The smallest hash, and of equal ones the first: ranks order hashes, then places.
+    rank = np.empty(len(lines) + 1, dtype=np.int64)
+    order = np.argsort(lines, kind="stable")
+    rank[order] = each
+    rank[-1] = len(lines)
+    lowest = np.minimum.reduceat(rank, np.stack((first, last + 1), axis=1).ravel())[::2]
+    return first, last, order[lowest]
+
+
+def fingerprints(lined: DataFrame, min_words: int) -> DataFrame:
+    """(mark, doc_id, key, at): the line hashes that are smallest in some window, and their places."""
 
     def run(batches):
         for batch in batches:
-            out = []
-            for row in range(batch.num_rows):
-                count = batch.column("words")[row].values.to_numpy()
-                total = np.concatenate(([0], np.cumsum(count, dtype=np.int64)))
-                # The last line from which a run ending here still has enough words.
-                first = np.searchsorted(total, total[1:] - min_words, side="right") - 1
-                last = np.flatnonzero((first >= 0) & (count > 0))
-                if not len(last):
-                    continue
-                first = first[last]
-                lines = batch.column("lines")[row].values.to_numpy().view(np.uint64)
-                name = span_hashes(lines, first, last + 1)
-                lowest = [a + int(lines[a : b + 1].argmin()) for a, b in zip(first.tolist(), last.tolist())]
-                out.append((np.full(len(last), row), name, first, last, lowest))
-            if out:
-                row, name, first, last, lowest = (np.concatenate(x) for x in zip(*out))
-                row = pa.array(row)
+            rows, marks, places = [], [], []
+            for row, (lines, words) in enumerate(zip(batch.column("lines"), batch.column("words"))):
+                lines = lines.values.to_numpy()
+                at = np.unique(window_minima(lines, words.values.to_numpy(), min_words)[2])
+                rows.append(np.full(len(at), row))
+                marks.append(lines[at])
+                places.append(at.astype(np.int32))
+            if rows:
+                row = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(name.view(np.int64)), batch.column("doc_id").take(row), batch.column("key").take(row),
-                     *(pa.array(x.astype(np.int32)) for x in (first, last, lowest))],
-                    names=["window", "doc_id", "key", "first", "last", "lowest"],
-                )
+                    [pa.array(np.concatenate(marks)), batch.column("doc_id").take(row), batch.column("key").take(row), pa.array(np.concatenate(places))],
+                    names=["mark", "doc_id", "key", "at"])
 
-    return lined.mapInArrow(run, "window long, doc_id long, key long, first int, last int, lowest int")
+    return lined.mapInArrow(run, "mark long, doc_id long, key long, at int")
 
 
-def _extend(matches: DataFrame, lined: DataFrame) -> DataFrame:
-    """Widen each match (doc_id, key, first, last, shift, from_id, from_key) while the lines
-    before and after it are equal in both documents. ``shift`` leads to the earlier line."""
-    own = lined.select("doc_id", "key", F.col("lines").alias("here"))
-    there = lined.select(F.col("doc_id").alias("from_id"), F.col("key").alias("from_key"), F.col("lines").alias("there"))
+def windows(marked: DataFrame, min_words: int) -> DataFrame:
+    """(window, doc_id, key, first, last): the windows around the given places ``at`` of
+    documents, named by their content."""
 
     def run(batches):
         for batch in batches:
-            firsts, lasts = [], []
-            columns = [batch.column(c).to_pylist() for c in ("first", "last", "shift", "same")]
-            for row, (first, last, shift, same) in enumerate(zip(*columns)):
-                a, b = (batch.column(c)[row].values.to_numpy() for c in ("here", "there"))
-                # In one document, a run must not reach back into its own first copy.
-                floor = last + shift + 1 if same else 0
-                while first > max(floor, -shift) and a[first - 1] == b[first - 1 + shift]:
-                    first -= 1
-                while last + 1 < len(a) and last + 1 + shift < len(b) and a[last + 1] == b[last + 1 + shift]:
-                    last += 1
-                firsts.append(first)
-                lasts.append(last)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("key"), pa.array(firsts, pa.int32()), pa.array(lasts, pa.int32())],
-                names=["doc_id", "key", "first", "last"],
-            )
+            rows, found = [], []
+            for row, (lines, words, at) in enumerate(zip(*(batch.column(c) for c in ("lines", "words", "at")))):
+                lines = lines.values.to_numpy().view(np.uint64)
+                first, last, lowest = window_minima(lines.view(np.int64), words.values.to_numpy(), min_words)
+                shared = np.isin(lowest, at.values.to_numpy())
+                first, last = first[shared], last[shared]
+                rows.append(np.full(len(first), row))
+                found.append((mix(span_hashes(lines, first, last + 1) + (last - first).astype(np.uint64)), first, last))
+            if rows:
+                row = pa.array(np.concatenate(rows))
+                name, first, last = (np.concatenate(x) for x in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(name.view(np.int64)), batch.column("doc_id").take(row), batch.column("key").take(row),
+                     pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32))],
+                    names=["window", "doc_id", "key", "first", "last"])
+
+    return marked.select("doc_id", "key", "lines", "words", "at").mapInArrow(run, "window long, doc_id long, key long, first int, last int")
 
-    joined = matches.join(own.dropDuplicates(["doc_id", "key"]), ["doc_id", "key"]).join(
-        there.dropDuplicates(["from_id", "from_key"]), ["from_id", "from_key"]
-    )
-    same = (F.col("doc_id") == F.col("from_id")) & (F.col("key") == F.col("from_key"))
-    return joined.withColumn("same", same).select(
-        "doc_id", "key", "first", "last", "shift", "same", "here", "there"
-    ).mapInArrow(run, "doc_id long, key long, first int, last int")
+
+def repeated(places: DataFrame, name: str, place: Column) -> DataFrame:
+    """``places`` whose ``name`` occurs at several places, with the ``origin``, the first of them.
+
+    Places of a common name are spread over SALTS tasks.
+    """
+    salt = F.pmod(F.xxhash64("doc_id", "key"), F.lit(SALTS)).alias("salt")
+    known = places.groupBy(name).agg(F.min(place).alias("origin"), F.max(place).alias("final"), F.collect_set(salt).alias("salts"))
+    known = known.where("origin != final").select(name, "origin", F.explode("salts").alias("salt"))
+    return places.select("*", salt).join(known, [name, "salt"]).drop("salt")
 
 
 def repeated_runs(lined: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """(doc_id, key, runs): for documents with repeated runs, their [first, last] lines."""
-    found = cut_lineage(windows(lined, min_words))
-    place = F.struct("doc_id", "key", "first", "last", "lowest")
-    firsts = found.groupBy("window").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = found.join(firsts, "window").where(place != F.col("origin"))
+    document = ["doc_id", "key"]
+    marks = cut_lineage(fingerprints(lined, min_words))
+    shared = repeated(marks, "mark", F.struct(*document, "at")).groupBy(*document).agg(F.collect_set("at").alias("at"))
+    marked = lined.dropDuplicates(document).join(shared, document)
+    place = F.struct(*document, "first", "last")
+    later = repeated(cut_lineage(windows(marked, min_words)), "window", place).where(place != F.col("origin"))
     # Where a document repeats itself with overlap, the first copy stays whole.
     own = (F.col("doc_id") == F.col("origin.doc_id")) & (F.col("key") == F.col("origin.key"))
     later = later.withColumn("first", F.when(own, F.greatest("first", F.col("origin.last") + 1)).otherwise(F.col("first")))
-    later = later.where("first <= last")
-    # Windows that follow one another in both documents are one match.
-    matches = later.groupBy(
-        "doc_id", "key", F.col("origin.doc_id").alias("from_id"), F.col("origin.key").alias("from_key"),
-        (F.col("origin.lowest") - F.col("lowest")).alias("shift"), "first", "last",
-    ).count().drop("count")
-    matches = _merge(matches)
-    return _extend(matches, lined).groupBy("doc_id", "key").agg(
-        F.collect_set(F.struct("first", "last")).alias("runs")
-    )
-
-
-def _merge(matches: DataFrame) -> DataFrame:
-    """Join overlapping or adjoining matches on one diagonal."""
-    diagonal = ["doc_id", "key", "from_id", "from_key", "shift"]
-    order = Window.partitionBy(*diagonal).orderBy("first", "last")
-    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach.isNull() | (F.col("first") > reach + 1), 1).otherwise(0)
-    run = F.sum("_s").over(order)
-    return (
-        matches.withColumn("_s", starts).withColumn("_run", run).groupBy(*diagonal, "_run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
-    )
+    return later.where("first <= last").groupBy(*document).agg(F.collect_set(F.struct("first", "last")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with repeated runs cut from ``text``, and ``n_lines``, ``removed_lines`` (their
-    numbers, from 0) added.
+    numbers, from 0) added; input columns of these two names are replaced.
 
-    A run of whole lines with ``min_words`` words or more that occurs at an earlier
-    place, by (doc_id, line), is deleted; its first occurrence stays. Rows equal in
-    doc_id and text are one document and treated alike. A NULL text stays NULL and
-    has no lines; a NULL doc_id comes first.
+    A line is deleted when it lies in a run of whole lines with ``min_words`` words or more
+    that also occurs at an earlier place, by (doc_id, line). Where a document overlaps with
+    its own earlier copy, that copy stays. Rows equal in doc_id and text are one document and
+    treated alike. A NULL text stays NULL and has no lines; a NULL doc_id comes first.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     keyed = docs.select(row).select(
@@ -176,15 +170,12 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     )
     lined = cut_lineage(line_hashes(keyed))
     runs = repeated_runs(lined, min_words)
-    lines = F.split("text", "\n", -1)
-    cleaned = keyed.join(runs, ["doc_id", "key"], "left").withColumn("removed", F.when(
-        F.col("runs").isNotNull(),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"]))))),
-    ))
-    kept = F.filter(lines, lambda _, i: ~F.array_contains("removed", i))
+    cut = F.array_sort(F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["last"])))))
+    cleaned = keyed.join(runs, ["doc_id", "key"], "left").withColumn("removed", cut).withColumn("lines", F.split("text", "\n", -1))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed"), lambda i: F.get("lines", i))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long")
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).cast("long")
     return cleaned.select(
-        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns],
+        *[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "removed_lines")],
         n_lines.alias("n_lines"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed_lines"),
     )

@@ -39,7 +39,7 @@ class TokenBytes(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their spelling in a text is ordinary text
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, segment: str) -> bytes:
         ids = self.tokenizer.encode(segment, add_special_tokens=False).ids
@@ -49,6 +49,8 @@ class TokenBytes(dict):
         return found
 
     def of(self, text: str) -> bytes:
+        if any(token in text for token in self.special):  # may change how the text around them is cut
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return b"".join(map(self.__getitem__, SEGMENT.findall(text)))
 
 
