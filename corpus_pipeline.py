@@ -22,11 +22,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document has; documents left without words go."""
-    cleaned = line_dedup.remove_repeated_lines(docs)
+    cleaned = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
     cut = F.size("removed_lines") > 0
     kept = cleaned.where(~cut | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    length = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("n_chars"))
-    return kept.withColumn("n_chars", length).select(*docs.columns)
+    length = F.when(cut, F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": length}
+    return kept.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
