@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -26,9 +27,11 @@ BUFFER_TOKENS = 4_000_000
 CACHED_WORDS = 400_000
 
 # Cuts text only where the tokenizer's own split pattern always cuts as well: before the
-# blank that leads a word, and around longer white space.
+# blank that leads a word, around longer white space, and between Latin letters and a
+# following punctuation mark, so that a word is the same segment with and without it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-SEGMENT = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_WORD = rf" ?[A-Za-zÀ-ÖØ-öø-ɏ]++(?=[,.;:!?{_SPACE}]|\Z)"
+SEGMENT = re.compile(rf"{_WORD}| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 class TokenBytes(dict):
@@ -39,13 +42,18 @@ class TokenBytes(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.before = {}  # segments of the last full cache, which return when they occur again
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, segment: str) -> bytes:
-        ids = self.tokenizer.encode(segment, add_special_tokens=False).ids
+        found = self.before.get(segment)
+        if found is None:
+            ids = self.tokenizer.encode(segment, add_special_tokens=False).ids
+            found = array("I", ids).tobytes()
         if len(self) >= CACHED_WORDS:
+            self.before = dict(self)
             self.clear()
-        found = self[segment] = np.array(ids, dtype="<u4").tobytes()
+        self[segment] = found
         return found
 
     def of(self, text: str) -> bytes:
