@@ -11,9 +11,8 @@ occurrence's position) and joined as the format requires:
 
 Yearly drug rows carry their first-occurrence position (year, manifest_pos,
 line_no, then the schedule line for rows multiplied by several schedules),
-which later decides the last known row of each NDC. All eras of all years are
-one Spark plan: ``year`` is part of every key, so parallelism is not capped by
-the number of years.
+which later decides the last known row of each NDC. ``year`` is part of every
+key, so parallelism is not capped by the number of years.
 """
 
 from __future__ import annotations
@@ -21,16 +20,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcollate.functions.codes import ndc_from_hyphenated, ndc_from_segments, segment_to_int
 from rxcollate.functions.text import null_tokens, strip_ws
 from rxcollate.functions.units import schedule_digit, unit_numerator
+from rxcollate.operators.skew_join import join_split
 from rxcollate.rules import FIXED_WIDTH_LAYOUTS, NULL_TOKENS, SCHEDULE_CODES
+from rxcollate.session import cut_lineage
 from rxcollate.sources.lines import (
     PRODUCT_FIELDS,
-    fixed_width_rows,
+    fixed_width_lines,
+    parse_line_dictionary,
     parse_listings,
     parse_products,
 )
@@ -119,28 +121,36 @@ def part_of(layout: Column) -> Column:
     return F.when(layout == "mid_listings_wide", F.lit("mid_listings")).otherwise(layout)
 
 
+def line_dictionary(catalog: DataFrame, lines: DataFrame, layouts) -> DataFrame:
+    """Every different line of a year and fixed-width layout once (``text``), with the
+    position of its first occurrence.
+
+    Snapshots repeat most lines of the snapshot before. Repeats are merged where they are
+    read, before the shuffle, and each different line is parsed only once.
+    """
+    rows = fixed_width_lines(catalog, lines, layouts)
+    return rows.groupBy("year", "layout", "text").agg(first_position())
+
+
 def shared_rows(catalog: DataFrame, lines: DataFrame, layouts, tokens=NULL_TOKENS) -> DataFrame:
     """Distinct parsed rows of the fixed-width ``layouts`` within each year, with
     the position of each row's first occurrence.
 
-    One keep-first aggregation covers every layout: rows group by year,
-    ``lk`` (the lookup join key), ``part`` (listings, formulations, schedules
-    or classes of an era) and all parsed fields, with listing code segments
-    compared as integers (``0932`` equals ``932``). It runs on the single
-    (year, lookup) shuffle of :func:`fixed_width_rows`; since an aggregation
-    keeps all its grouping columns, every consumer of the result shares that
-    one shuffle, and the joins on (year, lookup) that follow need none.
+    One keep-first aggregation covers every layout: rows group by year, ``part``
+    (listings, formulations, schedules or classes of an era) and all parsed fields,
+    with listing code segments compared as integers (``0932`` equals ``932``).
+    ``lk`` is the key of joins on lookup, a struct under which NULL matches NULL.
     """
     layouts = list(layouts)
-    rows = with_code_segments_if_listed(fixed_width_rows(catalog, lines, layouts, tokens), layouts)
+    parsed = parse_line_dictionary(line_dictionary(catalog, lines, layouts), layouts, tokens)
+    rows = with_code_segments_if_listed(parsed, layouts)
     fields = [f for f in listing_fields(layouts) if f not in ("lblcode", "prodcode")]
     codes = ["lbl", "prod"] if "lbl" in rows.columns else []
     return (
         rows.withColumn("part", part_of(F.col("layout")))
-        .groupBy("year", "lk", "part", *codes, *fields)
-        .agg(first_position())
-        .withColumn("manifest_pos", key_manifest_pos())
-        .withColumn("line_no", key_line_no())
+        .groupBy("year", "part", *codes, *fields)
+        .agg(F.min("_first").alias("_first"))
+        .withColumns({"lk": F.struct("lookup"), "manifest_pos": key_manifest_pos(), "line_no": key_line_no()})
         .drop("_first")
     )
 
@@ -202,57 +212,38 @@ MID_LAYOUTS = ("mid_listings", "mid_listings_wide", "mid_formulat", "mid_schedul
 def collate_fixed_width(groups: DataFrame) -> Collated:
     """Yearly drug and ingredient rows of the fixed-width eras.
 
-    Listings, formulations and schedules meet on (year, lookup) without a
-    join: a window over the groups' existing (year, lookup) partitioning
-    hands every row the schedule rows and the listed NDCs of its lookup.
-    Listings then take one row per schedule row, ordered after the listing by
-    the schedule row's position, or one row with a NULL schedule when there
-    is none (every old-era year, and mid-era years without schedule files).
-    Formulations take one row per listed NDC of the same year and lookup (a
-    lookup reused within a year cross-matches, as published; NULL lookups
-    match each other). No row of the source is read twice.
+    ``groups`` come from :func:`shared_rows`, best stored when both
+    results are used, since several joins read them.
+    Listings, formulations and schedules meet on (year, lookup), where NULL lookups match
+    each other. A lookup shared by very many rows, such as NULL, is split over tasks.
+    Listings take one row per schedule row, ordered after the listing by the schedule
+    row's position, or one row with a NULL schedule when there is none (every old-era
+    year, and mid-era years without schedule files). Formulations take one row per listed
+    NDC of the same year and lookup; a lookup reused within a year cross-matches, as published.
     """
-    listed = (
+    listings = groups.where(
         F.col("part").isin("old_listings", "mid_listings")
         & F.col("lbl").isNotNull()
         & F.col("prod").isNotNull()
-    )
-    ndc = ndc_from_segments("lbl", "prod")
-    by_lookup = Window.partitionBy("year", "lk")
-    has_schedules = "schedule" in groups.columns
-    sched = (
-        F.struct(F.col("schedule").alias("schedule"),
-                 F.col("manifest_pos").alias("sched_manifest_pos"),
-                 F.col("line_no").alias("sched_line_no"))
-        if has_schedules else None
-    )
-    cols = {"_ndcs": F.collect_set(F.when(listed, ndc)).over(by_lookup)}
-    if has_schedules:
-        cols["_scheds"] = F.collect_list(
-            F.when(F.col("part") == "mid_schedule", sched)
-        ).over(by_lookup)
-    shared = groups.withColumns(cols)
-
-    listings = shared.where(listed).withColumn("ndc", ndc)
-    if has_schedules:
-        listings = listings.select("*", F.explode_outer("_scheds").alias("_s"))
+    ).select("year", "lk", ndc_from_segments("lbl", "prod").alias("ndc"), "tradename", "manifest_pos", "line_no")
+    name = F.upper("tradename")
+    if "schedule" in groups.columns:
+        schedules = groups.where(F.col("part") == "mid_schedule").select(
+            "year", "lk", "schedule", F.col("manifest_pos").alias("sched_manifest_pos"),
+            F.col("line_no").alias("sched_line_no"),
+        )
         drugs = _drug_rows(
-            listings, F.upper("tradename"), F.lit(None), F.col("_s.schedule"),
-            F.col("_s.sched_manifest_pos"), F.col("_s.sched_line_no"),
+            join_split(listings, schedules, ["year", "lk"], "left"), name, F.lit(None), F.col("schedule"),
+            F.col("sched_manifest_pos"), F.col("sched_line_no"),
         )
     else:
-        drugs = _drug_rows(listings, F.upper("tradename"), F.lit(None), F.lit(None))
-    ingredients = (
-        shared.where(F.col("part").isin("old_formulat", "mid_formulat"))
-        .select(
-            "year",
-            F.explode("_ndcs").alias("ndc"),
-            F.upper("active_ingred").alias("ingredient"),
-            F.col("ai_strength").alias("amount"),
-            F.col("ai_unit").alias("unit"),
-        )
-        .distinct()
+        drugs = _drug_rows(listings, name, F.lit(None), F.lit(None))
+    formulations = groups.where(F.col("part").isin("old_formulat", "mid_formulat")).select(
+        "year", "lk", F.upper("active_ingred").alias("ingredient"), F.col("ai_strength").alias("amount"),
+        F.col("ai_unit").alias("unit"),
     )
+    listed = listings.select("year", "lk", "ndc").distinct()
+    ingredients = join_split(formulations.distinct(), listed, ["year", "lk"]).select(*INGREDIENT_COLUMNS).distinct()
     return Collated(drugs, ingredients)
 
 
@@ -402,12 +393,11 @@ def collate_products(rows: DataFrame) -> Collated:
 
 
 def collate_all(catalog: DataFrame, lines: DataFrame, tokens=NULL_TOKENS) -> Collated:
-    """Yearly rows of all three eras, as one plan.
+    """Yearly rows of all three eras.
 
-    The fixed-width eras share one parse, one (year, lookup) shuffle and one
-    keep-first aggregation of their lines.
+    The fixed-width eras share one parse, whose rows are stored in the checkpoint folder.
     """
-    groups = shared_rows(catalog, lines, OLD_LAYOUTS + MID_LAYOUTS, tokens)
+    groups = cut_lineage(shared_rows(catalog, lines, OLD_LAYOUTS + MID_LAYOUTS, tokens))
     return collate_fixed_width(groups).union(collate_new_era(catalog, lines, tokens))
 
 

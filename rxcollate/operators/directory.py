@@ -40,6 +40,17 @@ def drug_directory(yearly_drugs: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     )
 
 
+def last_rows(yearly_drugs: DataFrame) -> DataFrame:
+    """The last row of every NDC in each year, whole and with its position.
+
+    The drug directory of these rows equals that of all yearly rows, so years can be
+    reduced one by one and combined later.
+    """
+    others = [c for c in yearly_drugs.columns if c not in ("year", "ndc")]
+    last = F.max_by(F.struct(*others), source_order())
+    return yearly_drugs.where(F.col("ndc").isNotNull()).groupBy("year", "ndc").agg(last.alias("_last")).select("year", "ndc", "_last.*")
+
+
 def ingredient_directory(yearly_ingredients: DataFrame, tokens=NULL_TOKENS) -> DataFrame:
     """Every distinct (ndc, ingredient, amount, unit) over all years, compared as text."""
     return normalized(

@@ -10,7 +10,8 @@ Layout of an output folder::
     versions/V/drug_directory/        last known row of every NDC
     versions/V/ingredient_directory/  every distinct ingredient record
     versions/V/changes/               NDCs added or changed since the version before
-    work/                             collated years, kept for the next version
+    work/                             collated years, kept for the next version, and the
+                                      last row of every NDC in each of them
 
 Every version is whole: a plain read of its tables equals a full rebuild. It becomes
 current when its row in ``published`` appears, which one new file does; until then, and
@@ -84,9 +85,9 @@ def verified_files(files: DataFrame, verification: DataFrame, skip_copies: bool
 
 
 def era_rules_digest(era: str) -> str:
-    """Digest of the parsing rules of an era; it changes when one of them does."""
+    """Digest of an era's parsing rules and of the tables kept per year; it changes when one of them does."""
     layouts = {k: v for k, v in rules.FIXED_WIDTH_LAYOUTS.items() if k.startswith(era)}
-    used = [rules.ERA_KIND_LAYOUTS[era], layouts, rules.NULL_TOKENS, rules.SCHEDULE_CODES]
+    used = [rules.ERA_KIND_LAYOUTS[era], layouts, rules.NULL_TOKENS, rules.SCHEDULE_CODES, YEARLY_TABLES, YEARLY_STATES]
     if era == "mid":
         used.append(rules.WIDE_LISTING_CAPTURES)
     if era == "new":
@@ -139,6 +140,8 @@ YEARLY_TABLES = {
     "quarantine": "year int, file_id long, line_no long, reason string",
     "verification": "year int, file_id long, kind string, capture_ts string, expected_md5 string, actual_md5 string, manifest_pos long, status string",
 }
+# Kept per year in the work folder only: what the drug directory is combined from.
+YEARLY_STATES = {"last_drugs": YEARLY_TABLES["yearly_drugs"]}
 _made: set[str] = set()  # runs of this process; only their folders are ever removed
 
 
@@ -173,13 +176,15 @@ def write_years(
             continue
         for name, rows in parsed_tables(catalog, lines, own).items():
             rows.write.partitionBy("year").parquet(f"{getattr(paths.work, name)}/run={run}/era={first}")
+        drugs = spark.read.schema(YEARLY_TABLES["yearly_drugs"]).parquet(f"{paths.work.yearly_drugs}/run={run}/era={first}")
+        directory.last_rows(drugs).write.partitionBy("year").parquet(f"{paths.work.last_drugs}/run={run}/era={first}")
         done = spark.createDataFrame([(run, y, years[y]) for y in own], BUILT_YEARS_SCHEMA)
         done.coalesce(1).write.mode("append").parquet(paths.work.built_years)
 
 
 def read_yearly(spark: SparkSession, paths: BuildPaths, name: str) -> DataFrame:
     """A yearly table with the rows of each year as recorded last."""
-    schema, base = YEARLY_TABLES[name], getattr(paths.work, name)
+    schema, base = (YEARLY_TABLES | YEARLY_STATES)[name], getattr(paths.work, name)
     live = current_years(spark, paths).where("signature IS NOT NULL").select("run", "year").collect()  # a row per capture year
     if not live or not path_exists(spark, base):
         return spark.createDataFrame([], schema)
@@ -267,8 +272,8 @@ def publish(spark: SparkSession, paths: BuildPaths, version: str, before: str |
     own = BuildPaths(f"{paths.versions}/{version}")
     for name in YEARLY_TABLES:
         write_table(read_yearly(spark, paths, name), getattr(own, name), "year")
-    drugs, ingredients = (spark.read.schema(YEARLY_TABLES[t]).parquet(getattr(own, t)) for t in ("yearly_drugs", "yearly_ingredients"))
-    write_table(directory.drug_directory(drugs), own.drug_directory)
+    ingredients = spark.read.schema(YEARLY_TABLES["yearly_ingredients"]).parquet(own.yearly_ingredients)
+    write_table(directory.drug_directory(read_yearly(spark, paths, "last_drugs")), own.drug_directory)
     write_table(directory.ingredient_directory(ingredients), own.ingredient_directory)
     latest = spark.read.parquet(own.drug_directory)
     earlier = spark.read.parquet(f"{paths.versions}/{before}/drug_directory") if before else latest.limit(0)
@@ -292,7 +297,7 @@ def _remove_replaced_years(spark: SparkSession, paths: BuildPaths) -> None:
     for row in recorded.where(F.col("run").isin(*_made)).collect() if recorded is not None else []:
         if (row.run, row.year) not in live:
             era = next(first for _, first, last in rules.ERA_BOUNDS if row.year <= last)
-            for name in YEARLY_TABLES:
+            for name in YEARLY_TABLES | YEARLY_STATES:
                 part = 0 if name == "verification" else era
                 _remove(spark, f"{getattr(paths.work, name)}/run={row.run}/era={part}/year={row.year}")
 

@@ -156,46 +156,24 @@ def layout_field_exprs(
     return exprs
 
 
-# Fixed-width layouts the collate jobs read.
-COLLATED_FIXED_LAYOUTS = (
-    "old_listings", "old_formulat", "mid_listings", "mid_listings_wide", "mid_formulat",
-    "mid_schedule",
-)
+def fixed_width_lines(catalog: DataFrame, lines: DataFrame, layouts: Sequence[str]) -> DataFrame:
+    """Provenance, layout and ``text`` of every non-blank line of the given fixed-width layouts.
 
+    ``text`` has no white space at its end, which no field would keep: lines that differ
+    only in a carriage return or stripped blanks are equal.
+    """
+    text = F.rtrim(ascii_text("line"), F.lit(" \t\r\n"))
+    rows = lines_of(files_for(catalog, layouts), lines).select(*PROVENANCE, "layout", text.alias("text"))
+    return rows.where(F.col("text") != "")
 
-def fixed_width_rows(
-    catalog: DataFrame,
-    lines: DataFrame,
-    layouts: Sequence[str] = COLLATED_FIXED_LAYOUTS,
-    tokens: Iterable[str] = NULL_TOKENS,
+
+def parse_line_dictionary(
+    found: DataFrame, layouts: Sequence[str], tokens: Iterable[str] = NULL_TOKENS
 ) -> DataFrame:
-    """Parsed rows of every non-blank line of the given fixed-width layouts,
-    hash-partitioned once by (year, lookup).
-
-    Every later step of the fixed-width collation (keep-first de-duplication,
-    the formulation and schedule joins on ``lookup``) is keyed by year and
-    lookup, so all of them reuse this one shuffle. The join key ``lk`` is a
-    one-field struct of ``lookup``, under which NULL matches NULL. Lines are
-    shuffled as text with only the key parsed; the fields are parsed after
-    the shuffle, behind a generator barrier that keeps per-branch filters from
-    being pushed below the shared exchange.
-    """
-    tokens = tuple(tokens)
-    layouts = list(layouts)
-    src = lines_of(files_for(catalog, layouts), lines).withColumn("_text", ascii_text("line"))
-    lookup = layout_field_exprs("_text", layouts, tokens)["lookup"]
-    keyed = src.select(*PROVENANCE, "layout", "_text", F.struct(lookup.alias("lookup")).alias("lk"))
-    keyed = keyed.repartition("year", "lk")
-    fields = layout_field_exprs("_text", layouts, tokens)
-    # Blank lines are dropped after the shuffle, with the other per-line work,
-    # so the scan side only joins the manifest and computes the key.
-    parsed = parsed_barrier(
-        keyed,
-        ["file_id", "line_no", "manifest_pos", "layout", is_blank("_text").alias("_blank"),
-         *[e.alias(n) for n, e in fields.items()]],
-        keep=("year", "lk"),
-    )
-    return parsed.where(~F.col("_blank")).drop("_blank")
+    """Replace ``text`` by the cleaned fields of each row's layout; other columns stay."""
+    fields = layout_field_exprs("text", layouts, tokens)
+    kept = [c for c in found.columns if c != "text"]
+    return parsed_barrier(found, [*kept, *[e.alias(n) for n, e in fields.items()]])
 
 
 # ---------------------------------------------------------------- products

@@ -167,3 +167,11 @@ def test_changes_list_added_and_changed_drugs(spark):
     new = spark.createDataFrame([("1", "A", None, "2"), ("2", "B", None, "3"), ("3", "C", None, None), ("4", None, None, None)], schema)
     got = {r.ndc: (r.change, r.schedule, r.old_schedule, r.old_proprietary_name) for r in directory.directory_changes(old, new).collect()}
     assert got == {"2": ("changed", "3", None, None), "3": ("changed", None, None, "X"), "4": ("added", None, None, None)}
+
+
+def test_directory_of_last_rows_equals_that_of_all_rows(spark, small_dir):
+    catalog = snapshot_catalog(read_table(spark, small_dir, "snapshot_files"))
+    drugs = collate.collate_all(catalog, read_table(spark, small_dir, "snapshot_lines")).drugs
+    last = directory.last_rows(drugs)
+    assert last.groupBy("year", "ndc").count().where("count > 1").isEmpty() and last.count() < drugs.count()
+    assert rows(directory.drug_directory(last)) == rows(directory.drug_directory(drugs))
