@@ -3,7 +3,8 @@
 Every function here takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 the Parquet tables ``snapshot_files``, ``snapshot_lines``, ``capture_lists``,
 ``capture_archives``, ``capture_calendars`` and ``category_entries``, and
-returns a lazy DataFrame with the job's result. The DataFrame-level
+returns a DataFrame with the job's result. Jobs over all eras store the parsed
+fixed-width rows in the checkpoint folder when called. The DataFrame-level
 operators they compose live in :mod:`rxcollate.operators`,
 :mod:`rxcollate.sources` and :mod:`rxcollate.plans`.
 """

@@ -209,8 +209,7 @@ def opioid_dose_quantiles(row_codes: DataFrame, accuracy: int = 10000) -> DataFr
 def drug_classes_by_ndc(catalog: DataFrame, lines: DataFrame) -> DataFrame:
     """Old-era therapeutic classes per NDC, with first and last year seen.
 
-    Class files and listings share one parse partitioned by (year, lookup),
-    so the join on lookup needs no further shuffle.
+    A class counts for the NDCs listed with its lookup in the same year.
     """
     rows = shared_rows(catalog, lines, ("old_listings", "old_drugclas"))
     classes = rows.where(F.col("part") == "old_drugclas").select(
