@@ -3,7 +3,7 @@
 Words are summed per source, targets are shared out by weight, and every source
 gets a repetition rate. A document is taken floor(rate) times plus one more time
 if a hash of it, seeded per source, falls below the rate's fraction. Only sums
-per source are shuffled before the rates are joined back.
+per source are shuffled before the rates are joined back, in parts for large sources.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxcollate.operators.ranking import global_row_number
+from rxcollate.operators.skew_join import join_split
 from rxcollate.session import cut_lineage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,9 +67,9 @@ def repetitions(sized: DataFrame, **options) -> DataFrame:
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = cut_lineage(source_targets(sizes, **options))
     rated = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    joined = sized.withColumn("_s", F.struct("source")).join(
-        rated.select(F.struct("source").alias("_s"), "source_size", "target", "rate"), "_s"
-    )
+    rated = rated.select(F.struct("source").alias("_s"), "source_size", "target", "rate")
+    keyed = sized.withColumn("_s", F.struct("source"))  # a struct, so that a missing source finds its row
+    joined = join_split(keyed, rated, ["_s"], "left")
     fraction = F.col("rate") - F.floor("rate")
 
     def draw(seed: Column) -> Column:
@@ -81,9 +82,9 @@ def repetitions(sized: DataFrame, **options) -> DataFrame:
     sums = joined.groupBy("_s").agg(F.first("target").alias("_t"), F.first("rate").alias("_r"), F.first("source_size").alias("_z"), *extra)
     want = F.col("_t") - F.floor("_r") * F.col("_z")
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"taken_{i}") - want), F.lit(i).alias("seed")) for i in range(SEEDS)]))
-    seeds = sums.select("_s", best["seed"].alias("seed"))
+    seeded = cut_lineage(rated.join(sums.select("_s", best["seed"].alias("seed")), "_s"))
     return (
-        joined.join(seeds, "_s")
+        join_split(keyed, seeded, ["_s"], "left")
         .withColumn("copies", (F.floor("rate") + F.when(draw(F.col("seed")) < fraction, 1).otherwise(0)).cast("long"))
         .drop("_s", "rate", "seed")
     )
