@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rxcollate.llm.shingles import part_contents, set_name, shingle_set, signatures, single_shingles
 from rxcollate.llm.words import hashed_words, mix, text_blocks
 from rxcollate.operators.components import connected_components
-from rxcollate.session import cut_lineage, new_work_dir
+from rxcollate.session import cut_lineage, stored
 
 SIGNATURES_PER_BUCKET = 2_000_000
 FLUSH_SIGNATURES = 1_000_000
@@ -38,13 +38,6 @@ OUTLINE_BITS = (6, 12)  # least and most cells of an outline, as powers of two
 ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("size", "<i4"), ("lead", "?")])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to the shared folder and read back."""
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, shingle set) of every row of a text column."""
     for first, end, data, offsets in text_blocks(column):
