@@ -79,7 +79,7 @@ class DirectoryStream:
         seen = self.spark.read.parquet(self.paths.arrived).drop("batch")
         seen = seen.where(catalog_ops.capture_year("capture_ts").isin(*years))
         cat = catalog_ops.snapshot_catalog(seen)
-        restated = collate.collate_all(cat, self.lines)
+        restated = collate.collate_years(cat, self.lines, years)
         write_partitioned(restated.drugs, self.paths.yearly_drugs)
         write_partitioned(restated.ingredients, self.paths.yearly_ingredients)
         fresh = self.spark.read.parquet(self.paths.yearly_ingredients).where(F.col("year").isin(*years))

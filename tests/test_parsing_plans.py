@@ -59,3 +59,11 @@ def test_strip_ws_equals_str_strip(spark):
     texts = ["a", " a", "a ", "　a b\t", "", " ", "\x1fé ", "é", "a\n", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_ws("t").alias("s")).collect()
     assert all(r.s == (r.t if r.t is None else r.t.strip()) for r in rows)
+
+
+def test_years_of_one_format_do_not_read_the_others(tables, monkeypatch):
+    catalog, lines = tables
+    expected = {tuple(r) for r in collate.collate_all(catalog, lines).drugs.where("year = 2015").collect()}
+    monkeypatch.setattr(collate, "shared_rows", None)
+    found = collate.collate_years(catalog.where("year = 2015"), lines, [2015])
+    assert {tuple(r) for r in found.drugs.collect()} == expected != set()
