@@ -32,8 +32,9 @@ from rxcollate.llm.words import hashed_words, mix, text_blocks
 from rxcollate.operators.components import connected_components
 from rxcollate.session import cut_lineage, stored
 
-SIGNATURES_PER_BUCKET = 2_000_000
-FLUSH_SIGNATURES = 1_000_000
+# A task holds several copies of its bucket's signatures, and of those it flushes, while it sorts them.
+SIGNATURES_PER_BUCKET = 500_000
+FLUSH_SIGNATURES = 500_000
 OUTLINE_BITS = (6, 12)  # least and most cells of an outline, as powers of two
 ENTRY = np.dtype([("signature", "<u8"), ("node", "<i8"), ("size", "<i4"), ("lead", "?")])
 
@@ -177,8 +178,9 @@ def candidate_groups(docs: DataFrame, percent: int, size: int, buckets: int) ->
         chosen[kept] = True
         rows = np.repeat(chosen, counts)
         group = np.repeat(names, counts)[rows].view(np.int64)
+        entries = entries[rows]
         for i in range(0, len(group), 100_000):
-            part = entries[rows][i : i + 100_000]
+            part = entries[i : i + 100_000]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(group[i : i + 100_000]), pa.array(np.ascontiguousarray(part["node"])),
                  pa.array(np.ascontiguousarray(part["size"])), pa.array(np.ascontiguousarray(part["lead"]))],
