@@ -9,6 +9,7 @@ from rxcollate.functions.text import strip_ws
 from rxcollate.operators import collate
 from rxcollate.session import cut_lineage
 from rxcollate.sources.catalog import snapshot_catalog
+from rxcollate.sources.lines import lines_near
 
 COMPILED_UP_TO = 8000  # bytes of a method; longer ones stay interpreted, which is many times slower
 
@@ -36,6 +37,15 @@ def test_product_lines_are_parsed_without_a_shuffle_by_file(tables):
     assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
 
 
+def test_product_lines_are_spread_before_they_are_parsed(tables):
+    text = plan(collate.product_rows(*tables)).toString()
+    assert re.search(r"hashpartitioning\(file_id#\d+L, line_no#\d+L, \d+\), REPARTITION_BY_COL", text)
+
+
+def test_drug_rows_do_not_read_formulations(tables):
+    assert "old_formulat" not in plan(collate.collate_old_era(*tables).drugs).toString()
+
+
 def test_fixed_width_parsing_can_be_compiled(spark, tables):
     rows = collate.shared_rows(*tables, collate.OLD_LAYOUTS + collate.MID_LAYOUTS)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
@@ -67,3 +77,10 @@ def test_years_of_one_format_do_not_read_the_others(tables, monkeypatch):
     monkeypatch.setattr(collate, "shared_rows", None)
     found = collate.collate_years(catalog.where("year = 2015"), lines, [2015])
     assert {tuple(r) for r in found.drugs.collect()} == expected != set()
+
+
+def test_lines_of_some_years_are_selected_by_file_id(spark):
+    files = spark.createDataFrame([(2003, 4), (2003, 6), (2015, 9)], "year int, file_id long")
+    lines = spark.range(12).withColumnRenamed("id", "file_id")
+    assert [r.file_id for r in lines_near(files, lines).sort("file_id").collect()] == [4, 5, 6, 9]
+    assert lines_near(files.limit(0), lines).isEmpty()

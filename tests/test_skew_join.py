@@ -23,6 +23,15 @@ def test_split_join_equals_plain_join(spark, how):
     assert Counter(tuple(r) for r in found.collect()) == expected
 
 
+def test_split_join_of_distinct_rows(spark):
+    left = [(1, i % 6) for i in range(40)] + [(2, 1), (2, 1), (None, 5), (None, 5)]
+    right = [(1, i % 7) for i in range(21)] + [(2, 9), (2, 9), (None, 5)]
+    sides = spark.createDataFrame(left, "k int, a int"), spark.createDataFrame(right, "k int, b int")
+    found = join_split(*sides, ["k"], part_rows=4, distinct=True)
+    expected = {(k, a, b) for k, a in left for j, b in right if k is not None and k == j}
+    assert Counter(tuple(r) for r in found.collect()) == Counter(expected)
+
+
 def test_split_join_of_empty_tables(spark):
     rows, none = spark.createDataFrame([(1, 2)], "k int, a int"), spark.createDataFrame([], "k int, b int")
     assert join_split(rows, none, ["k"]).collect() == []
