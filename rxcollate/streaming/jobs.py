@@ -29,6 +29,7 @@ from rxcollate.plans.build import BuildPaths, write_partitioned
 from rxcollate.sources import archives as archive_ops
 from rxcollate.sources import catalog as catalog_ops
 from rxcollate.sources import checksums
+from rxcollate.sources.lines import lines_near
 
 log = logging.getLogger("rxcollate.streaming")
 
@@ -79,7 +80,7 @@ class DirectoryStream:
         seen = self.spark.read.parquet(self.paths.arrived).drop("batch")
         seen = seen.where(catalog_ops.capture_year("capture_ts").isin(*years))
         cat = catalog_ops.snapshot_catalog(seen)
-        restated = collate.collate_years(cat, self.lines, years)
+        restated = collate.collate_years(cat, lines_near(cat, self.lines), years)
         write_partitioned(restated.drugs, self.paths.yearly_drugs)
         write_partitioned(restated.ingredients, self.paths.yearly_ingredients)
         fresh = self.spark.read.parquet(self.paths.yearly_ingredients).where(F.col("year").isin(*years))
