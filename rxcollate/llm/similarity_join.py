@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from rxcollate.llm.shingles import part_contents, set_name, shingle_set, signatures, single_shingles
 from rxcollate.llm.words import hashed_words, mix, text_blocks
 from rxcollate.operators.components import connected_components
-from rxcollate.session import cut_lineage, stored
+from rxcollate.session import compact, stored
 
 # A task holds several copies of its bucket's signatures, and of those it flushes, while it sorts them.
 SIGNATURES_PER_BUCKET = 500_000
@@ -117,7 +117,7 @@ def common_signatures(
 
     # Rows are drawn by their text, so that copies of one text do not look common.
     texts = docs.select(F.col("text").cast("string")).where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
-    counts = texts.distinct().mapInArrow(run, "signature long").groupBy("signature").count()
+    counts = compact(texts.distinct()).mapInArrow(run, "signature long").groupBy("signature").count()
     top = counts.where(F.col("count") >= seen).orderBy(F.desc("count"), "signature").limit(most)
     return np.sort(np.array([r.signature for r in top.select("signature").toLocalIterator()], np.int64).view(np.uint64))
 
@@ -204,7 +204,8 @@ def _possible(pairs: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
 
     left = outlines.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"), F.col("outline").alias("oa"))
     right = outlines.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"), F.col("outline").alias("ob"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "oa", "ob").mapInArrow(run, "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "na", "nb", "oa", "ob")
+    return compact(both).mapInArrow(run, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -225,7 +226,7 @@ def _sets_of(docs: DataFrame, outlines: DataFrame, pairs: DataFrame, size: int)
     wanted = outlines.join(nodes, "node", "left_semi").select("key", "node")
     texts = docs.withColumn("key", row_key()).join(wanted.select("key").distinct(), "key", "left_semi")
     sets = shingle_sets(texts, size, with_shingles=True).join(wanted, ["key", "node"], "left_semi")
-    return stored(sets.dropDuplicates(["node"]).select("node", "shingles"), "shingles")
+    return stored(compact(sets.dropDuplicates(["node"]).select("node", "shingles")), "shingles")
 
 
 def _pairs_with_first(members: DataFrame, centres: int, percent: int) -> DataFrame:
@@ -255,12 +256,12 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
     groups = groups.withColumn("met", F.count(F.lit(1)).over(Window.partitionBy("node")))
     before = Window.partitionBy("group").orderBy("size", "met", "node").rowsBetween(Window.unboundedPreceding, -1)
     turn = F.coalesce(F.count(F.when(F.col("lead"), 1)).over(before), F.lit(0)) + 1
-    groups = stored(groups.withColumn("turn", turn).drop("met"), "groups")
+    groups = stored(compact(groups.withColumn("turn", turn).drop("met")), "groups")
     met = named.join(groups.select("node").distinct(), "node", "left_semi")
-    outlines = stored(met.dropDuplicates(["node"]), "outlines")
+    outlines = stored(compact(met.dropDuplicates(["node"])), "outlines")
 
     members = groups.withColumn("component", F.col("node"))
-    links = checked = components = None
+    checked = components = None
     centres = 0
     while True:
         pairs = _pairs_with_first(members, max(centres, 1), percent)
@@ -269,11 +270,12 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         pairs = pairs.select("a", "b").distinct()
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = cut_lineage(pairs)
+        pairs = stored(compact(pairs), "pairs")
         checked = pairs if checked is None else checked.unionByName(pairs)
-        likely = cut_lineage(_possible(pairs, outlines, percent))
-        found = cut_lineage(_confirmed(likely, _sets_of(docs, outlines, likely, size), percent))
-        links = found if links is None else links.unionByName(found)
+        likely = stored(_possible(pairs, outlines, percent), "likely-pairs")
+        links = _confirmed(likely, _sets_of(docs, outlines, likely, size), percent)
+        if components is not None:  # they stand for all links found before
+            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(links)
         members = (
             members.where(F.col("turn") > centres + F.when(F.col("lead"), 0).otherwise(1)).drop("component")
@@ -284,7 +286,7 @@ def similar_nodes(docs: DataFrame, named: DataFrame, percent: int, size: int) ->
         open_groups = members.groupBy("group").agg(
             F.min("component").alias("lo"), F.max("component").alias("hi")
         ).where("lo < hi").select("group")
-        members = cut_lineage(members.join(open_groups, "group", "left_semi"))
+        members = stored(compact(members.join(open_groups, "group", "left_semi")), "open-groups")
         if members.isEmpty():
             return components
         centres = 16 * centres or 8

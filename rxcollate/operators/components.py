@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxcollate.session import cut_lineage
+from rxcollate.session import compact, stored
 
 
 def _hang_on_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
@@ -44,12 +44,11 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     repeat, run either way or join a node with itself; edges with a NULL end
     are ignored. Nodes without an edge are not in the result.
     """
-    edges = cut_lineage(
-        edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v")))
-        .distinct()
+    edges = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(
+        F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") > F.col("v"))
     )
+    edges = stored(compact(edges.distinct()), "edges")
     while not _only_stars(edges):
-        edges = cut_lineage(_hang_on_smallest(_hang_on_smallest(edges, True), False))
+        edges = stored(compact(_hang_on_smallest(_hang_on_smallest(edges, True), False)), "edges")
     roots = edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)

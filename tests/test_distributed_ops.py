@@ -59,6 +59,23 @@ def test_a_long_chain_is_one_component(spark):
     assert got == {**{n: 0 for n in nodes}, 1000: 1000, 1001: 1000}
 
 
+def test_components_of_few_edges_stay_in_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        edges = spark.range(200).selectExpr("id AS a", "id + 1000 AS b")
+        found = connected_components(edges)
+        rows = {r.node: r.component for r in found.where("node >= 1000").collect()}
+        partitions = found.where("node >= 1000 AND component < node").rdd.getNumPartitions()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert rows == {i + 1000: i for i in range(200)}
+    assert partitions <= 4 * spark.sparkContext.defaultParallelism
+
+
 def test_results_ignore_partitioning(spark, small_dir):
     base = {tuple(r) for r in jobs.drug_directory(spark, small_dir).collect()}
     prev = spark.conf.get("spark.sql.shuffle.partitions")
