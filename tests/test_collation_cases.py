@@ -2,6 +2,7 @@
 
 from snapshots import Store, fixed, product_line
 
+from rxcollate import jobs
 from rxcollate.operators import classify, collate, directory
 from rxcollate.sources.catalog import snapshot_catalog
 
@@ -156,3 +157,24 @@ def test_psychiatric_cases(spark):
     ], key=str)
     unmatched = {tuple(r) for r in classify.unmatched_category_entries(cats, ing).collect()}
     assert unmatched == {("ANTIPSYCHOTIC", "HALOPERIDOL"), ("SLEEP", "MELATONIN")}
+
+
+def test_ingredient_jobs_do_not_collate_drug_rows(spark, tmp_out, monkeypatch):
+    s = Store()
+    s.add("listings", "20030101000000", [
+        old_listing("L1", "2", "14", "a", strength="5"), old_listing("L1", "2", "14", "b"), old_listing("", "7", "8", "no lookup"),
+        old_listing("L2", "x", "1", "bad code"), old_listing("", "", "", "name only")])
+    s.add("formulat", "20030101000000", [
+        old_form("L1", "5", "MG", "codeine"), old_form("", "1", "G", "talc"), old_form("L2", "1", "MG", "zinc")])
+    s.add("listings", "20070904060000", [fixed("mid_listings_wide", lookup="K1", lblcode="11", prodcode="22", x="x", tradename="c")])
+    s.add("formulat", "20070904060000", [fixed("mid_formulat", lookup="K1", ai_strength="3", ai_unit="MG", active_ingred="iron")])
+    s.add("product", "20150101000000", [
+        product_line(17, ndc="3-4", ingredient="X; y", amount="1;2", unit="MG/1;G"), product_line(17, ndc="3-5", ingredient="X;y", amount="1", unit="MG")])
+    folder = s.write(spark, tmp_out)
+    expected = {tuple(r) for r in directory.ingredient_directory(build(spark, s)[2].ingredient_rows).collect()}
+    monkeypatch.setattr(collate, "shared_rows", None)
+    monkeypatch.setattr(collate, "distinct_products", None)
+    found = [tuple(r) for r in jobs.ingredient_directory(spark, folder).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected == {
+        ("000020014", "CODEINE", "5", "MG"), ("000070008", "TALC", "1", "G"), ("000110022", "IRON", "3", "MG"),
+        ("000030004", "X", "1", "MG"), ("000030004", "Y", "2", "G")}
