@@ -58,6 +58,28 @@ def test_fixed_width_parsing_can_be_compiled(spark, tables):
     assert sizes and max(sizes) < COMPILED_UP_TO
 
 
+def test_lines_are_parsed_without_functions_that_spark_interprets(tables):
+    # A higher-order function keeps its whole step from being compiled.
+    products = collate.collate_new_era(*tables)
+    rows = [collate.shared_rows(*tables, collate.OLD_LAYOUTS + collate.MID_LAYOUTS), products.drugs, products.ingredients]
+    assert not [text for text in (plan(df).toString() for df in rows) if "lambda" in text]
+
+
+def test_padding_of_every_kind_is_stripped(spark):
+    # Made-up lines: tabs and carriage returns around fields, inside a name and at the ends of lines.
+    line = fixed("old_listings", lookup="\t1 ", lblcode=" 12\t", prodcode="3", tradename=" A\tB \t").rstrip(" ")
+    store = Store()
+    store.add("listings", "20030301000000", [line, line + "\r", line + " \r  ", " \t\r"])
+    store.add("product", "20150301000000", [
+        "PRODUCTNDC" + "\t" * 16 + "\r", product_line(17, ndc="0001-0002", name="é\r", schedule="CII") + "\r",
+    ], encoding="latin-1")
+    files, lines = store.frames(spark)
+    catalog = snapshot_catalog(files)
+    rows = collate.shared_rows(catalog, lines, collate.OLD_LAYOUTS).select("lookup", "lbl", "prod", "tradename", "line_no")
+    assert [tuple(r) for r in rows.collect()] == [("1", 12, 3, "A\tB", 1)]
+    assert [(r.name, r.schedule) for r in collate.collate_new_era(catalog, lines).drugs.collect()] == [("É\r", "2")]
+
+
 def test_lists_and_quoted_fields_are_read_whole(tables):
     found = collate.collate_new_era(*tables)
     items = {tuple(r) for r in found.ingredients.select("ndc", "ingredient", "amount", "unit").collect()}
