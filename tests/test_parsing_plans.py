@@ -5,9 +5,10 @@ import re
 import pytest
 from snapshots import Store, fixed, product_line
 
+from rxcollate import jobs
 from rxcollate.functions.text import strip_ws
 from rxcollate.operators import collate
-from rxcollate.session import cut_lineage
+from rxcollate.session import cut_lineage, stored
 from rxcollate.sources.catalog import snapshot_catalog
 from rxcollate.sources.lines import lines_near
 
@@ -106,3 +107,15 @@ def test_lines_of_some_years_are_selected_by_file_id(spark):
     lines = spark.range(12).withColumnRenamed("id", "file_id")
     assert [r.file_id for r in lines_near(files, lines).sort("file_id").collect()] == [4, 5, 6, 9]
     assert lines_near(files.limit(0), lines).isEmpty()
+
+
+def test_inferred_classes_need_no_written_drug_rows(spark, tmp_path, monkeypatch):
+    store = Store()
+    store.add("listings", "20030301000000", [fixed("old_listings", lookup=str(n), lblcode="12", prodcode=str(n), tradename="A") for n in (1, 2)])
+    store.add("formulat", "20030301000000", [fixed("old_formulat", lookup=str(n), ai_strength="5", ai_unit="MG", active_ingred="X") for n in (1, 2)])
+    store.add("drugclas", "20030301000000", [fixed("old_drugclas", lookup="1", prod_class_no="1", drug_class="C")])
+    written = []
+    monkeypatch.setattr(jobs, "stored", lambda df, name: written.append(name) or stored(df, name))
+    found = jobs.inferred_drug_classes(spark, store.write(spark, str(tmp_path)))
+    assert [tuple(r) for r in found.collect()] == [("000120002", "C", 1, 1)]
+    assert written == ["ingredients"]
